@@ -1,0 +1,18 @@
+-- approx_link_scores: Exact flagship scores as doubles (the floating-point job must be within 1e-9).
+-- DuckDB, over the line tables registered as views.
+WITH lines AS (
+  SELECT DISTINCT file, pos, value FROM link_lines
+  WHERE strpos(file, '/_') = 0 AND strpos(file, '/.') = 0
+),
+fields AS (SELECT string_split(value, chr(9)) AS f FROM lines),
+pairs AS (SELECT f[1] AS src, unnest(f[2:]) AS dst FROM fields),
+edges AS (SELECT src, dst FROM pairs WHERE dst <> '' AND dst <> src),
+unit AS (SELECT CAST('100000000000000000000' AS HUGEINT) AS p),
+degrees AS (SELECT src, count(*) AS n FROM edges GROUP BY src),
+contribs AS (
+  SELECT e.dst AS node, CAST(1597801425238871313 AS HUGEINT) // d.n AS u FROM edges e JOIN degrees d USING (src)
+  UNION ALL
+  SELECT src AS node, CAST(0 AS HUGEINT) AS u FROM degrees
+),
+scores AS (SELECT node, sum(u) AS u FROM contribs GROUP BY node)
+SELECT node, CAST(u AS DOUBLE) / 1e20 AS score FROM scores
