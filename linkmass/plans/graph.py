@@ -215,3 +215,45 @@ def hand_off_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
         units_to_score(F.col("d.units")).alias("direct"),
         units_to_score(F.col("v.units")).alias("via_files"),
     )
+
+
+def iterated_link_scores(spark: SparkSession, tables_dir: str, steps: int = 5) -> DataFrame:
+    """(node, score) after five undamped, truncating steps."""
+    from linkmass.operators import iterative
+
+    return iterative.iterated_link_scores(graph_edges(spark, tables_dir), steps)
+
+
+def damped_link_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(node, score) of converged PageRank with damping 0.85 and total mass 1000."""
+    from linkmass.operators import iterative
+
+    return iterative.damped_link_scores(graph_edges(spark, tables_dir))
+
+
+def approx_node_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: estimated number of distinct nodes."""
+    from linkmass.operators import approximate
+
+    return approximate.approx_node_count(graph_edges(spark, tables_dir))
+
+
+def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(q, score) approximate quantiles of the flagship scores."""
+    from linkmass.operators import approximate
+
+    return approximate.approx_quantiles(link_scores(spark, tables_dir))
+
+
+def approx_link_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(node, score double): flagship scores in floating point."""
+    from linkmass.operators import approximate
+
+    return approximate.approx_link_scores(graph_edges(spark, tables_dir))
+
+
+def approx_top_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(node, in_edges) of the nodes receiving a large share of all links."""
+    from linkmass.operators import approximate
+
+    return approximate.top_targets(graph_edges(spark, tables_dir))
