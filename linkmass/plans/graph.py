@@ -257,3 +257,29 @@ def approx_top_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     from linkmass.operators import approximate
 
     return approximate.top_targets(graph_edges(spark, tables_dir))
+
+
+def partitioned_score_files(
+    spark: SparkSession, tables_dir: str, reducers: int = 4, output_dir: str | None = None
+) -> DataFrame:
+    """Write the flagship score text with several reducers, each file sorted by
+    node bytes, and return (file, line_number, node, score_text) read back."""
+    from linkmass.operators.ordering import sort_by_node
+    from pyspark.sql import Window
+
+    units = scoring.link_score_units(graph_edges(spark, tables_dir), base_units())
+    printed = units.select("node", score_text_expr(F.col("units")).alias("score_text"))
+    target = output_dir or fresh_dir(spark, "score_files")
+    text_io.write_lines(
+        sort_by_node(printed, "node", reducers).select(F.concat_ws("\t", "node", "score_text")),
+        target,
+    )
+    lines = text_io.read_lines(spark, target)
+    fields = F.split("value", "\t", 2)
+    in_file = Window.partitionBy("file").orderBy("pos")
+    return lines.select(
+        "file",
+        F.row_number().over(in_file).cast("bigint").alias("line_number"),
+        fields.getItem(0).alias("node"),
+        fields.getItem(1).alias("score_text"),
+    )

@@ -1,71 +1,13 @@
-import os
 import sys
-import tempfile
-from decimal import Decimal
 from pathlib import Path
 
-import pytest
+HERE = Path(__file__).resolve().parent
+for path in (HERE.parent, HERE):
+    if str(path) not in sys.path:
+        sys.path.insert(0, str(path))
 
-ROOT = Path(__file__).resolve().parents[1]
-if str(ROOT) not in sys.path:
-    sys.path.insert(0, str(ROOT))
+import support
 
-TABLES = ["link_lines", "adjacency_lines", "amount_lines", "file_listing", "lineitem"]
-
-
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
-@pytest.fixture(scope="session")
-def spark():
-    from linkmass.session import build_session
-
-    session = build_session(
-        "local[4]",
-        app_name="linkmass-tests",
-        shuffle_partitions=4,
-        conf={"spark.driver.memory": "4g"},
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="linkmass-ckpt-"))
-    yield session
-
-
-@pytest.fixture(scope="session")
-def small_dir() -> str:
-    return str(data_root() / "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def odd_dir() -> str:
-    return str(data_root() / "odd")
-
-
-def normalize(value):
-    if isinstance(value, Decimal):
-        return format(value.quantize(Decimal(1).scaleb(-20)), "f")
-    if isinstance(value, float):
-        return round(value, 6)
-    if isinstance(value, (list, tuple)):
-        return tuple(normalize(v) for v in value)
-    if hasattr(value, "tolist"):
-        return normalize(value.tolist())
-    return value
-
-
-def spark_rows(df):
-    return sorted((tuple(normalize(v) for v in row) for row in df.collect()), key=repr)
-
-
-def duckdb_rows(sql: str, tables_dir: str):
-    import duckdb
-
-    con = duckdb.connect()
-    for name in TABLES:
-        path = Path(tables_dir) / f"{name}.parquet"
-        if path.exists():
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    rows = con.execute(sql).fetchall()
-    return sorted((tuple(normalize(v) for v in row) for row in rows), key=repr)
+spark = support.spark
+small_dir = support.small_dir
+odd_dir = support.odd_dir

@@ -3,7 +3,7 @@ on the small tables and on the odd tables (nulls, copies, repeated keys)."""
 
 import pytest
 
-from conftest import duckdb_rows, spark_rows
+from support import duckdb_rows, spark_rows
 from linkmass.plans import graph
 from linkmass.plans import sql as reference
 
