@@ -48,3 +48,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     """Fully qualified form of a path (scheme and authority added)."""
     fs, p = _fs(spark, path)
     return str(fs.makeQualified(p).toString())
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries directly inside a folder (empty if it is missing)."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    return sorted(str(status.getPath().getName()) for status in fs.listStatus(p))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    fs, p = _fs(spark, path)
+    fs.create(p, False).close()

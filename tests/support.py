@@ -1,7 +1,7 @@
 import os
 import sys
 import tempfile
-from decimal import Decimal
+from decimal import Decimal, localcontext
 from pathlib import Path
 
 import pytest
@@ -45,7 +45,9 @@ def odd_dir() -> str:
 
 def normalize(value):
     if isinstance(value, Decimal):
-        return format(value.quantize(Decimal(1).scaleb(-20)), "f")
+        with localcontext() as context:
+            context.prec = 100
+            return format(value.quantize(Decimal(1).scaleb(-20)), "f")
     if isinstance(value, float):
         return round(value, 6)
     if isinstance(value, (list, tuple)):
