@@ -12,10 +12,16 @@ from linkmass.functions.text import is_hidden_path
 
 def skipped_files(listing: DataFrame, line_tables: list[DataFrame]) -> DataFrame:
     """(path, size_bytes, lines) of every hidden file in the listing, with the
-    number of distinct loaded lines it holds."""
+    number of distinct loaded lines it holds.
+
+    Lines are partitioned by file once; de-duplication and the per-file count
+    then run in the same tasks without another exchange. A file is bounded
+    in size, so a per-file partition is too.
+    """
     hidden = [t.select("file", "pos").where(is_hidden_path(F.col("file"))) for t in line_tables]
     counts = (
         reduce(lambda a, b: a.unionByName(b), hidden)
+        .repartition("file")
         .distinct()
         .groupBy("file")
         .agg(F.count(F.lit(1)).alias("lines"))
@@ -36,6 +42,7 @@ def ingest_completeness(listing: DataFrame, line_tables: list[DataFrame]) -> Dat
     ]
     loaded = (
         reduce(lambda a, b: a.unionByName(b), visible)
+        .repartition("file")
         .distinct()
         .groupBy("file")
         .agg(

@@ -28,29 +28,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def visible_lines(lines: DataFrame) -> DataFrame:
-    """Lines of data files, each (file, pos) once.
-
-    Hidden files are filtered before the de-duplication so their rows never
-    reach the shuffle. Rows equal in (file, pos) are copies of one line, so
-    the de-duplication is a key-only hash aggregate on the whole row: copies
-    delivered in one block meet in the map-side partial aggregate, and the
-    exchange is keyed on unique line ids, so no key is hot.
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each (file, pos) once.
+
+    Rows equal in (file, pos) are copies of one line. The rows are
+    hash-partitioned on the line id, which is unique per line, so no key is
+    hot; that partitioning already satisfies the key-only aggregate on the
+    whole row, so there is one exchange and the de-duplication runs in the
+    parallel reduce tasks instead of a map-side hash table over every line
+    (copies are rare, a map-side pass would remove almost nothing).
     """
-    return (
-        lines.select("file", "pos", "value")
-        .where(~is_hidden_path(F.col("file")))
-        .distinct()
-    )
+    return lines.select("file", "pos", "value").repartition("file", "pos").distinct()
+
+
+def visible_lines(lines: DataFrame) -> DataFrame:
+    """Lines of data files, each (file, pos) once; hidden files are filtered
+    in the scan, before any shuffle."""
+    return distinct_lines(lines.where(~is_hidden_path(F.col("file"))))
 
 
 def hidden_lines(lines: DataFrame) -> DataFrame:
     """Lines of hidden files, each (file, pos) once."""
-    return (
-        lines.select("file", "pos", "value")
-        .where(is_hidden_path(F.col("file")))
-        .distinct()
-    )
+    return distinct_lines(lines.where(is_hidden_path(F.col("file"))))
 
 
 def load_lines(spark: SparkSession, tables_dir: str, name: str = LINK_LINES) -> DataFrame:
