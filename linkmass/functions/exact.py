@@ -59,7 +59,7 @@ def units_to_score(units: Column) -> Column:
 
 def score_to_units(score: Column) -> Column:
     """Turn a ``decimal(38,20)`` into its integer count of units."""
-    return (score.cast(SCORE_TYPE) * F.lit(UNITS_PER_ONE).cast("decimal(21,0)")).cast(UNITS_TYPE)
+    return (score.cast(SCORE_TYPE) * F.lit(str(UNITS_PER_ONE)).cast("decimal(21,0)")).cast(UNITS_TYPE)
 
 
 def units_literal(units: int) -> Column:

@@ -108,3 +108,11 @@ def sort_by_node(df: DataFrame, key: str = "node", partitions: int | None = None
     if partitions is None:
         return df.orderBy(key)
     return df.repartition(partitions, key).sortWithinPartitions(key)
+
+
+def running_mass(scores: DataFrame, partitions: int | None = None) -> DataFrame:
+    """(node, score, running_total): cumulative score in node byte order."""
+    from linkmass.session import shuffle_partitions
+
+    count = partitions or shuffle_partitions(scores.sparkSession)
+    return with_running_sum(scores, "node", "score", count)

@@ -26,6 +26,7 @@ from linkmass.functions.exact import (
     SCORE_TYPE,
     UNITS_TYPE,
     base_units,
+    score_to_units,
     truncated_div,
     units_literal,
     units_to_score,
@@ -141,3 +142,51 @@ def mass_accounting(
         units_to_score(F.col("total_units")).alias("total"),
         units_to_score(sent - F.col("total_units")).alias("lost"),
     )
+
+
+def initial_mass(
+    sources: DataFrame,
+    total_mass=DEFAULT_TOTAL_MASS,
+    node_count: int = DEFAULT_NODE_COUNT,
+) -> DataFrame:
+    """(src, mass): every source holds ``total_mass / node_count`` truncated to 20 places."""
+    return sources.select("src", units_literal(base_units(total_mass, node_count)).alias("mass"))
+
+
+def link_shares(df: DataFrame) -> DataFrame:
+    """(src, share) from (src, mass, out_degree): the mass divided by the
+    out-degree, truncated to 20 places (not rounded)."""
+    units = score_to_units(F.col("mass"))
+    return df.select(
+        "src", units_to_score(truncated_div(units, F.col("out_degree"))).alias("share")
+    )
+
+
+def scatter_contributions(df: DataFrame) -> DataFrame:
+    """(node, amount) from (targets, share): the share once per occurrence of each target."""
+    return df.select(F.explode("targets").alias("node"), F.col("share").alias("amount"))
+
+
+def keep_sources(contributions: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add a zero contribution per source so nodes without inbound links appear."""
+    zeros = sources.select(F.col("src").alias("node"), F.lit(0).cast(SCORE_TYPE).alias("amount"))
+    return contributions.select("node", F.col("amount").cast(SCORE_TYPE)).unionByName(zeros)
+
+
+def sum_contributions(contributions: DataFrame) -> DataFrame:
+    """(node, score): exact per-node sum of decimal amounts, partial then final."""
+    return contributions.groupBy("node").agg(F.sum("amount").cast(SCORE_TYPE).alias("score"))
+
+
+def score_adjacency(
+    adjacency: DataFrame,
+    total_mass=DEFAULT_TOTAL_MASS,
+    node_count: int = DEFAULT_NODE_COUNT,
+) -> DataFrame:
+    """(node, score) from (src, targets) lists: each list's source splits the
+    base mass over its items (one row per list; a source on several rows sends
+    from each)."""
+    from linkmass.operators.adjacency import score_adjacency_units
+
+    units = score_adjacency_units(adjacency, base_units(total_mass, node_count))
+    return units.select("node", units_to_score(F.col("units")).alias("score"))
