@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkmass.functions.exact import DEFAULT_NODE_COUNT, DEFAULT_TOTAL_MASS
-from linkmass.operators.scoring import out_degrees
+from linkmass.operators.scoring import HUB_DEGREE, join_by_source, out_degrees
 
 QUANTILES = (0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 
@@ -66,11 +66,14 @@ def approx_link_scores(
     edges: DataFrame,
     total_mass: float = DEFAULT_TOTAL_MASS,
     node_count: int = DEFAULT_NODE_COUNT,
+    hub_degree: int = HUB_DEGREE,
 ) -> DataFrame:
     """(node, score double): the scoring step in floating point, no truncation."""
     base = float(total_mass) / float(node_count)
-    shares = out_degrees(edges).select("src", (F.lit(base) / F.col("out_degree")).alias("share"))
-    sent = edges.join(shares, "src").select(F.col("dst").alias("node"), "share")
+    shares = out_degrees(edges).select(
+        "src", "out_degree", (F.lit(base) / F.col("out_degree")).alias("share")
+    )
+    sent = join_by_source(edges, shares, hub_degree).select(F.col("dst").alias("node"), "share")
     zeros = shares.select(F.col("src").alias("node"), F.lit(0.0).alias("share"))
     return sent.unionByName(zeros).groupBy("node").agg(F.sum("share").alias("score"))
 

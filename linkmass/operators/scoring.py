@@ -7,10 +7,14 @@ what it receives; a source that receives nothing scores 0. Nodes seen only in
 self-loops or with empty targets do not appear.
 
 Plan shape: out-degrees are a map-side partially aggregated count, so a hub
-source costs one row per map task. The edge-to-degree join is a plain
-equi-join: adaptive execution broadcasts the degree side when it turns out
-small and splits a hub's skewed partition otherwise. The per-node sum is
-partially aggregated before its shuffle, which absorbs popular targets.
+source costs one row per map task. The edges meet their source's share in
+:func:`join_by_source`: hub sources (at least ``hub_degree`` edges, so at
+most edges / hub_degree of them) are broadcast and joined where the edges
+lie, without a shuffle; all other sources have fewer than ``hub_degree``
+edges each, so their shuffled equi-join is balanced (adaptive execution
+still turns it into a broadcast when the share table is small). The
+per-node sum is partially aggregated before its shuffle, which absorbs
+popular targets.
 """
 
 from __future__ import annotations
@@ -33,6 +37,29 @@ from linkmass.functions.exact import (
 )
 
 
+# A source with this many edges or more is a hub. The number of hubs is at
+# most (edge count / HUB_DEGREE), which bounds the broadcast hub table; a
+# non-hub source's edges are at most this many rows in one join task.
+HUB_DEGREE = 10_000_000
+
+
+def join_by_source(
+    edges: DataFrame, per_source: DataFrame, hub_degree: int = HUB_DEGREE, degree: str = "out_degree"
+) -> DataFrame:
+    """Inner join of ``edges`` with one row per source on ``src``, skew-safe.
+
+    ``per_source`` carries the source's edge count in column ``degree``.
+    Hub rows are broadcast (their count is bounded by edges / hub_degree);
+    hub edges are removed from the shuffled side by a broadcast anti join
+    before the exchange, so no task receives a hub's edges.
+    """
+    hubs = per_source.where(F.col(degree) >= hub_degree)
+    others = per_source.where(F.col(degree) < hub_degree)
+    at_hubs = edges.join(F.broadcast(hubs), "src")
+    elsewhere = edges.join(F.broadcast(hubs.select("src")), "src", "left_anti").join(others, "src")
+    return at_hubs.unionByName(elsewhere)
+
+
 def out_degrees(edges: DataFrame) -> DataFrame:
     """(src, out_degree): edges leaving each source, repeated edges counted."""
     return edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
@@ -60,11 +87,11 @@ def source_shares(
     )
 
 
-def contribution_units(edges: DataFrame, base: int) -> DataFrame:
+def contribution_units(edges: DataFrame, base: int, hub_degree: int = HUB_DEGREE) -> DataFrame:
     """(node, units): one row per edge with the source's share, and a zero row
     per source so that nodes without inbound links still appear."""
     shares = share_units(out_degrees(edges), base)
-    sent = edges.join(shares, "src").select(
+    sent = join_by_source(edges, shares, hub_degree).select(
         F.col("dst").alias("node"), F.col("share_units").cast(UNITS_TYPE).alias("units")
     )
     zeros = shares.select(F.col("src").alias("node"), F.lit(0).cast(UNITS_TYPE).alias("units"))
@@ -88,19 +115,20 @@ def sum_units(contributions: DataFrame) -> DataFrame:
     return contributions.groupBy("node").agg(F.sum("units").cast(UNITS_TYPE).alias("units"))
 
 
-def link_score_units(edges: DataFrame, base: int) -> DataFrame:
+def link_score_units(edges: DataFrame, base: int, hub_degree: int = HUB_DEGREE) -> DataFrame:
     """(node, units) scores of one step with a base given in units."""
-    return sum_units(contribution_units(edges, base))
+    return sum_units(contribution_units(edges, base, hub_degree))
 
 
 def link_scores(
     edges: DataFrame,
     total_mass=DEFAULT_TOTAL_MASS,
     node_count: int = DEFAULT_NODE_COUNT,
+    hub_degree: int = HUB_DEGREE,
 ) -> DataFrame:
     """(node, score decimal(38,20)) for every end of an edge."""
     base = base_units(total_mass, node_count)
-    return link_score_units(edges, base).select(
+    return link_score_units(edges, base, hub_degree).select(
         "node", units_to_score(F.col("units")).alias("score")
     )
 
