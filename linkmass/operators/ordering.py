@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from linkmass.session import shared_dir
+from linkmass.session import shared_dir, shuffle_partitions
 
 ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -112,7 +112,5 @@ def sort_by_node(df: DataFrame, key: str = "node", partitions: int | None = None
 
 def running_mass(scores: DataFrame, partitions: int | None = None) -> DataFrame:
     """(node, score, running_total): cumulative score in node byte order."""
-    from linkmass.session import shuffle_partitions
-
     count = partitions or shuffle_partitions(scores.sparkSession)
     return with_running_sum(scores, "node", "score", count)

@@ -8,7 +8,7 @@ and a node count of 62586, whatever the data holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkmass.functions.exact import (
@@ -20,7 +20,7 @@ from linkmass.functions.exact import (
 from linkmass.functions.text import score_text as score_text_expr
 from linkmass.operators import adjacency as adj_ops
 from linkmass.operators import edges as edge_ops
-from linkmass.operators import ordering, profiling, scoring
+from linkmass.operators import approximate, iterative, ordering, profiling, scoring
 from linkmass.session import fresh_dir, shuffle_partitions
 from linkmass.sources import text as text_io
 from linkmass.sources.tables import LINK_LINES, load_lines
@@ -219,43 +219,31 @@ def hand_off_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def iterated_link_scores(spark: SparkSession, tables_dir: str, steps: int = 5) -> DataFrame:
     """(node, score) after five undamped, truncating steps."""
-    from linkmass.operators import iterative
-
     return iterative.iterated_link_scores(graph_edges(spark, tables_dir), steps)
 
 
 def damped_link_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(node, score) of converged PageRank with damping 0.85 and total mass 1000."""
-    from linkmass.operators import iterative
-
     return iterative.damped_link_scores(graph_edges(spark, tables_dir))
 
 
 def approx_node_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: estimated number of distinct nodes."""
-    from linkmass.operators import approximate
-
     return approximate.approx_node_count(graph_edges(spark, tables_dir))
 
 
 def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(q, score) approximate quantiles of the flagship scores."""
-    from linkmass.operators import approximate
-
     return approximate.approx_quantiles(link_scores(spark, tables_dir))
 
 
 def approx_link_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(node, score double): flagship scores in floating point."""
-    from linkmass.operators import approximate
-
     return approximate.approx_link_scores(graph_edges(spark, tables_dir))
 
 
 def approx_top_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(node, in_edges) of the nodes receiving a large share of all links."""
-    from linkmass.operators import approximate
-
     return approximate.top_targets(graph_edges(spark, tables_dir))
 
 
@@ -264,14 +252,11 @@ def partitioned_score_files(
 ) -> DataFrame:
     """Write the flagship score text with several reducers, each file sorted by
     node bytes, and return (file, line_number, node, score_text) read back."""
-    from linkmass.operators.ordering import sort_by_node
-    from pyspark.sql import Window
-
     units = scoring.link_score_units(graph_edges(spark, tables_dir), base_units())
     printed = units.select("node", score_text_expr(F.col("units")).alias("score_text"))
     target = output_dir or fresh_dir(spark, "score_files")
     text_io.write_lines(
-        sort_by_node(printed, "node", reducers).select(F.concat_ws("\t", "node", "score_text")),
+        ordering.sort_by_node(printed, "node", reducers).select(F.concat_ws("\t", "node", "score_text")),
         target,
     )
     lines = text_io.read_lines(spark, target)
