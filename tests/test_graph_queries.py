@@ -5,7 +5,7 @@ import pytest
 
 from support import duckdb_rows, spark_rows
 from linkmass.plans import graph
-from linkmass.plans import sql as reference
+from linkmass.plans import sql as statements
 
 EXACT = [
     "parse_edges",
@@ -36,9 +36,9 @@ EXACT = [
 
 @pytest.mark.parametrize("name", EXACT)
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, name, which):
+def test_matches_duckdb_statement(spark, request, name, which):
     tables_dir = request.getfixturevalue(which)
     got = spark_rows(getattr(graph, name)(spark, tables_dir))
-    want = duckdb_rows(reference.statement(name), tables_dir)
+    want = duckdb_rows(statements.statement(name), tables_dir)
     assert len(got) == len(want)
     assert got == want
