@@ -19,16 +19,19 @@ def _count_if(condition) -> F.Column:
     return F.sum(F.when(condition, 1).otherwise(0)).cast("bigint")
 
 
-def node_roles(edges: DataFrame) -> DataFrame:
+def node_roles(edges: DataFrame, weight: str | None = None) -> DataFrame:
     """(node, out_degree, in_edges, role) for every end of an edge.
 
-    One aggregation over both ends of every edge, so there is no join.
+    One aggregation over both ends of every edge, so there is no join. With
+    ``weight``, each row stands for that many repeated edges.
     """
+    w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
+    zero = F.lit(0).cast("bigint")
     ends = edges.select(
         F.explode(
             F.array(
-                F.struct(F.col("src").alias("node"), F.lit(1).alias("o"), F.lit(0).alias("i")),
-                F.struct(F.col("dst").alias("node"), F.lit(0).alias("o"), F.lit(1).alias("i")),
+                F.struct(F.col("src").alias("node"), w.alias("o"), zero.alias("i")),
+                F.struct(F.col("dst").alias("node"), zero.alias("o"), w.alias("i")),
             )
         ).alias("e")
     ).select("e.*")
@@ -65,10 +68,9 @@ def graph_summary(lines: DataFrame) -> DataFrame:
         _count_if((F.col("dst") != "") & (F.col("dst") != F.col("src"))).alias("edges"),
     )
     edges = pairs.where((F.col("dst") != "") & (F.col("dst") != F.col("src")))
-    distinct_edges = edges.select("src", "dst").distinct().agg(
-        F.count(F.lit(1)).cast("bigint").alias("distinct_edges")
-    )
-    roles = node_roles(edges).agg(
+    counted = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    distinct_edges = counted.agg(F.count(F.lit(1)).cast("bigint").alias("distinct_edges"))
+    roles = node_roles(counted, weight="n").agg(
         _count_if(F.col("out_degree") > 0).alias("sources"),
         F.count(F.lit(1)).cast("bigint").alias("nodes"),
         _count_if(F.col("role") == "source_only").alias("source_only"),

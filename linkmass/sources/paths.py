@@ -37,13 +37,6 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this process created during the same run."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """Fully qualified form of a path (scheme and authority added)."""
     fs, p = _fs(spark, path)
