@@ -64,9 +64,10 @@ def run_totals(amounts: DataFrame) -> DataFrame:
 def score_changes(amounts: DataFrame) -> DataFrame:
     """(run, node, previous, current, change) between consecutive runs.
 
-    The runs are few (one row each), so their order is a window over the
-    distinct runs; the per-node sums of each run are matched with those of
-    the run before by an equi-join on (run, node).
+    The order of runs is a window over the distinct runs (one row per run);
+    the per-node sums of each run are matched with those of the run before
+    by an equi-join on (run, node). The small step table is joined without a
+    hint; adaptive execution broadcasts it when its measured size allows.
     """
     sums = sum_amounts(amounts).select("run", "node", "amount")
     runs = sums.select("run").distinct()
@@ -74,10 +75,10 @@ def score_changes(amounts: DataFrame) -> DataFrame:
     steps = runs.select(F.lag("run").over(order).alias("before"), F.col("run").alias("after")).where(
         F.col("before").isNotNull()
     )
-    current = sums.join(F.broadcast(steps), sums["run"] == steps["after"]).select(
+    current = sums.join(steps, sums["run"] == steps["after"]).select(
         F.col("after").alias("run"), "node", F.col("amount").alias("current")
     )
-    previous = sums.join(F.broadcast(steps), sums["run"] == steps["before"]).select(
+    previous = sums.join(steps, sums["run"] == steps["before"]).select(
         F.col("after").alias("run"), "node", F.col("amount").alias("previous")
     )
     zero = F.lit(0).cast(SCORE_TYPE)

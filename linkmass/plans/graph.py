@@ -8,7 +8,7 @@ and a node count of 62586, whatever the data holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkmass.functions.exact import (
@@ -251,20 +251,18 @@ def partitioned_score_files(
     spark: SparkSession, tables_dir: str, reducers: int = 4, output_dir: str | None = None
 ) -> DataFrame:
     """Write the flagship score text with several reducers, each file sorted by
-    node bytes, and return (file, line_number, node, score_text) read back."""
+    node bytes, and return (file, pos, node, score_text) read back; ``pos``
+    is the line's byte offset, so it orders the lines of each file."""
     units = scoring.link_score_units(graph_edges(spark, tables_dir), base_units())
     printed = units.select("node", score_text_expr(F.col("units")).alias("score_text"))
     target = output_dir or fresh_dir(spark, "score_files")
     text_io.write_lines(
-        ordering.sort_by_node(printed, "node", reducers).select(F.concat_ws("\t", "node", "score_text")),
+        ordering.sort_by_node(printed, "node", reducers).select(
+            F.concat_ws("\t", "node", "score_text")
+        ),
         target,
     )
-    lines = text_io.read_lines(spark, target)
     fields = F.split("value", "\t", 2)
-    in_file = Window.partitionBy("file").orderBy("pos")
-    return lines.select(
-        "file",
-        F.row_number().over(in_file).cast("bigint").alias("line_number"),
-        fields.getItem(0).alias("node"),
-        fields.getItem(1).alias("score_text"),
+    return text_io.read_lines(spark, target).select(
+        "file", "pos", fields.getItem(0).alias("node"), fields.getItem(1).alias("score_text")
     )

@@ -31,6 +31,7 @@ EXACT = [
     "adjacency_text",
     "link_scores_without_comments",
     "hand_off_differences",
+    "iterated_link_scores",
 ]
 
 

@@ -53,3 +53,15 @@ def test_adjacency_folder_round_trip_without_list_syntax(spark, small_dir):
     damaged = {r.node for r in graph.damaged_ids(spark, small_dir).collect()}
     keep = [r for r in spark_rows(plain) if not any(t in damaged for t in r[1])]
     assert keep and set(keep) <= set(spark_rows(back))
+
+
+def test_partitioned_score_files_are_sorted_per_file(spark, small_dir):
+    rows = graph.partitioned_score_files(spark, small_dir, reducers=3).collect()
+    by_file = {}
+    for row in rows:
+        by_file.setdefault(row.file, []).append((row.pos, row.node))
+    assert len(by_file) > 1
+    for lines in by_file.values():
+        nodes = [node for _, node in sorted(lines)]
+        assert nodes == sorted(nodes, key=lambda n: n.encode())
+    assert len(rows) == graph.link_scores(spark, small_dir).count()
