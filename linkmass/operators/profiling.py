@@ -133,3 +133,22 @@ def split_comments(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def hidden_file_predicate(path_col: str = "path"):
     return is_hidden_path(F.col(path_col))
+
+
+def hub_degree_profile(edges: DataFrame, min_percent: int = 1) -> DataFrame:
+    """(src, out_degree, distinct_targets, total_edges) of every source holding
+    at least ``min_percent`` percent of all edges: the hubs that decide how
+    the scoring join must be split.
+
+    Per-source counts come from the (src, dst) pre-aggregation, so a hub is
+    counted in parallel; the edge total is one scalar aggregate.
+    """
+    counted = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    per_source = counted.groupBy("src").agg(
+        F.sum("n").cast("bigint").alias("out_degree"),
+        F.count(F.lit(1)).cast("bigint").alias("distinct_targets"),
+    )
+    total = per_source.agg(F.sum("out_degree")).first()[0] or 0
+    return per_source.where(F.col("out_degree") * 100 >= F.lit(total * min_percent)).select(
+        "src", "out_degree", "distinct_targets", F.lit(total).cast("bigint").alias("total_edges")
+    )

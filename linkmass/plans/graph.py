@@ -266,3 +266,9 @@ def partitioned_score_files(
     return text_io.read_lines(spark, target).select(
         "file", "pos", fields.getItem(0).alias("node"), fields.getItem(1).alias("score_text")
     )
+
+
+def hub_degree_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(src, out_degree, distinct_targets, total_edges) of sources with at least
+    1% of all edges."""
+    return profiling.hub_degree_profile(graph_edges(spark, tables_dir))

@@ -32,6 +32,7 @@ EXACT = [
     "link_scores_without_comments",
     "hand_off_differences",
     "iterated_link_scores",
+    "hub_degree_profile",
 ]
 
 
