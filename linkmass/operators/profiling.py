@@ -16,7 +16,7 @@ from linkmass.operators.scoring import out_degrees
 
 
 def _count_if(condition) -> F.Column:
-    return F.sum(F.when(condition, 1).otherwise(0)).cast("bigint")
+    return F.coalesce(F.sum(F.when(condition, 1).otherwise(0)), F.lit(0)).cast("bigint")
 
 
 def node_roles(edges: DataFrame, weight: str | None = None) -> DataFrame:
