@@ -65,3 +65,10 @@ def test_partitioned_score_files_are_sorted_per_file(spark, small_dir):
         nodes = [node for _, node in sorted(lines)]
         assert nodes == sorted(nodes, key=lambda n: n.encode())
     assert len(rows) == graph.link_scores(spark, small_dir).count()
+
+
+def test_scores_in_node_order_are_delivered_in_order(spark, small_dir):
+    rows = graph.scores_in_node_order(spark, small_dir).collect()
+    assert [r.position for r in rows] == list(range(1, len(rows) + 1))
+    nodes = [r.node.encode() for r in rows]
+    assert nodes == sorted(nodes)
