@@ -14,13 +14,12 @@ def skipped_files(listing: DataFrame, line_tables: list[DataFrame]) -> DataFrame
     """(path, size_bytes, lines) of every hidden file in the listing, with the
     number of distinct loaded lines it holds.
 
-    Copies are removed in tasks partitioned by line id; the per-file count is
+    Copies are collapsed map-side before the exchange; the per-file count is
     then partially aggregated, so a large file is never one task's work.
     """
     hidden = [t.select("file", "pos").where(is_hidden_path(F.col("file"))) for t in line_tables]
     counts = (
         reduce(lambda a, b: a.unionByName(b), hidden)
-        .repartition("file", "pos")
         .distinct()
         .groupBy("file")
         .agg(F.count(F.lit(1)).alias("lines"))
@@ -41,7 +40,6 @@ def ingest_completeness(listing: DataFrame, line_tables: list[DataFrame]) -> Dat
     ]
     loaded = (
         reduce(lambda a, b: a.unionByName(b), visible)
-        .repartition("file", "pos")
         .distinct()
         .groupBy("file")
         .agg(

@@ -31,14 +31,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Each (file, pos) once.
 
-    Rows equal in (file, pos) are copies of one line. The rows are
-    hash-partitioned on the line id, which is unique per line, so no key is
-    hot; that partitioning already satisfies the key-only aggregate on the
-    whole row, so there is one exchange and the de-duplication runs in the
-    parallel reduce tasks instead of a map-side hash table over every line
-    (copies are rare, a map-side pass would remove almost nothing).
+    Rows equal in (file, pos) are copies of one line, so the de-duplication
+    is a key-only hash aggregate on the whole row. Its map-side partial
+    aggregate collapses copies before the exchange: however many copies of
+    one line a loader delivered, at most one per map task is shuffled, so a
+    line copied into a third of all rows never lands in one reduce task.
     """
-    return lines.select("file", "pos", "value").repartition("file", "pos").distinct()
+    return lines.select("file", "pos", "value").distinct()
 
 
 def visible_lines(lines: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from support import spark_rows
 from linkmass.operators import approximate, iterative, ordering, scoring
 from linkmass.plans import graph
+from linkmass.sources.tables import visible_lines
 
 
 def executed(df) -> str:
@@ -51,3 +52,17 @@ def test_running_total_windows_are_per_range(spark, small_dir):
     plan = executed(df)
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert any("_range" in line for line in windows)
+
+
+def test_copies_are_collapsed_before_the_exchange(spark):
+    # Made up for the test: one line delivered 5000 times by a faulty loader.
+    rows = [("links/d00/part-m-00000", 0, "1\t2")] * 5000 + [("links/d00/part-m-00000", 4, "3\t4")]
+    lines = spark.createDataFrame(rows, "file string, pos long, value string").repartition(4)
+    distinct = visible_lines(lines)
+    assert sorted(tuple(r) for r in distinct.collect()) == [
+        ("links/d00/part-m-00000", 0, "1\t2"),
+        ("links/d00/part-m-00000", 4, "3\t4"),
+    ]
+    plan = distinct._jdf.queryExecution().executedPlan().toString()
+    aggregates = [line for line in plan.splitlines() if "HashAggregate" in line]
+    assert len(aggregates) >= 2
