@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkmass.functions.exact import SCORE_TYPE
@@ -64,24 +64,26 @@ def run_totals(amounts: DataFrame) -> DataFrame:
 def score_changes(amounts: DataFrame) -> DataFrame:
     """(run, node, previous, current, change) between consecutive runs.
 
-    The order of runs is a window over the distinct runs (one row per run);
-    the per-node sums of each run are matched with those of the run before
-    by an equi-join on (run, node). The small step table is joined without a
-    hint; adaptive execution broadcasts it when its measured size allows.
+    Run names are a handful of values (one per score-run folder), so their
+    order becomes a literal map from each run to the next; every node's sum
+    in a run is then placed under that run and under the next one, and the
+    two are matched by a full outer join on (run, node), whose keys are
+    unique on each side. No step joins on the run alone, which would put a
+    whole run into one task.
     """
     sums = sum_amounts(amounts).select("run", "node", "amount")
-    runs = sums.select("run").distinct()
-    order = Window.orderBy("run")
-    steps = runs.select(F.lag("run").over(order).alias("before"), F.col("run").alias("after")).where(
-        F.col("before").isNotNull()
-    )
-    current = sums.join(steps, sums["run"] == steps["after"]).select(
-        F.col("after").alias("run"), "node", F.col("amount").alias("current")
+    runs = sorted(r["run"] for r in sums.select("run").distinct().collect())
+    zero = F.lit(0).cast(SCORE_TYPE)
+    schema = f"run string, node string, previous {SCORE_TYPE}, current {SCORE_TYPE}, change {SCORE_TYPE}"
+    if len(runs) < 2:
+        return sums.sparkSession.createDataFrame([], schema)
+    following = F.create_map(*[F.lit(x) for pair in zip(runs, runs[1:]) for x in pair])
+    current = sums.where(F.col("run") != runs[0]).select(
+        "run", "node", F.col("amount").alias("current")
     )
-    previous = sums.join(steps, sums["run"] == steps["before"]).select(
-        F.col("after").alias("run"), "node", F.col("amount").alias("previous")
+    previous = sums.where(F.col("run") != runs[-1]).select(
+        following[F.col("run")].alias("run"), "node", F.col("amount").alias("previous")
     )
-    zero = F.lit(0).cast(SCORE_TYPE)
     joined = previous.join(current, ["run", "node"], "full_outer")
     prev_col = F.coalesce("previous", zero)
     cur_col = F.coalesce("current", zero)
