@@ -177,3 +177,24 @@ def test_existing_output_fails_with_exit_status(spark, tmp_path):
     status = command_line.main([source, str(tmp_path / "adjacency"), str(tmp_path / "scores")])
     assert status == 1
     assert not (tmp_path / "scores").exists()
+
+
+def test_score_changes_between_runs(spark):
+    values = [
+        ("amounts/r1/d00/p", 0, "a\t1"), ("amounts/r1/d00/p", 4, "b\t2"),
+        ("amounts/r2/d00/p", 0, "a\t1.5"), ("amounts/r2/d00/p", 6, "c\t3"),
+        ("amounts/r3/d00/p", 0, "a\t1.5"),
+    ]
+    lines = spark.createDataFrame(values, "file string, pos long, value string")
+    rows = amount_ops.score_changes(amount_ops.parse_amount_lines(lines)).collect()
+    got = {(r.run, r.node): (r.previous, r.current, r.change) for r in rows}
+    d = Decimal
+    assert got == {
+        ("r2", "a"): (d("1"), d("1.5"), d("0.5")),
+        ("r2", "b"): (d("2"), d("0"), d("-2")),
+        ("r2", "c"): (d("0"), d("3"), d("3")),
+        ("r3", "a"): (d("1.5"), d("1.5"), d("0")),
+        ("r3", "c"): (d("3"), d("0"), d("-3")),
+    }
+    single = lines.where(lines.file.startswith("amounts/r1/"))
+    assert amount_ops.score_changes(amount_ops.parse_amount_lines(single)).count() == 0
