@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkmass.functions.text import is_hidden_path, list_items, tab_fields
+from linkmass.functions.text import list_items, tab_fields
 from linkmass.operators.edges import parse_edges
 from linkmass.operators.rows import merge_single_rows
 from linkmass.operators.scoring import out_degrees
@@ -131,10 +131,6 @@ def split_comments(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lines.where(~comment), lines.where(comment)
 
 
-def hidden_file_predicate(path_col: str = "path"):
-    return is_hidden_path(F.col(path_col))
-
-
 def hub_degree_profile(edges: DataFrame, min_percent: int = 1) -> DataFrame:
     """(src, out_degree, distinct_targets, total_edges) of every source holding
     at least ``min_percent`` percent of all edges: the hubs that decide how

@@ -46,11 +46,6 @@ def visible_lines(lines: DataFrame) -> DataFrame:
     return distinct_lines(lines.where(~is_hidden_path(F.col("file"))))
 
 
-def hidden_lines(lines: DataFrame) -> DataFrame:
-    """Lines of hidden files, each (file, pos) once."""
-    return distinct_lines(lines.where(is_hidden_path(F.col("file"))))
-
-
 def load_lines(spark: SparkSession, tables_dir: str, name: str = LINK_LINES) -> DataFrame:
     """The distinct data lines of a line table in a folder of tables."""
     return visible_lines(read_table(spark, tables_dir, name))
