@@ -55,3 +55,9 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     fs, p = _fs(spark, path)
     fs.create(p, False).close()
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller made itself in this run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
