@@ -165,7 +165,8 @@ def mix_sources(
             (first - F.col("start")).alias("first_word"), (ends - first).alias("words"),
         )
     )
-    placed = filled.join(slices, ["place", "block"]).select(
+    # The planner takes the drawn slots for a few rows and would broadcast them.
+    placed = filled.hint("merge").join(slices, ["place", "block"]).select(
         "shard", F.struct("place", "turn").alias("slot"), "doc_id", "first_word", "words"
     )
     return Mix(known.select("doc_id", "size", "source_size", "target"), placed)

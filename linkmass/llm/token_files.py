@@ -63,15 +63,23 @@ class WordTokenizer(dict):
     def plain(self, word: bytes) -> tuple[bytes, bytes]:
         """A word's shared form, and the mark that was cut off."""
         stem, mark = word[:-1], word[-1:]
-        last = normalize("NFC", stem.decode()[-1:]) if mark in self.marks else ""
-        if not last.lower()[-1:].isalpha():  # some letters end in an accent then
+        if mark not in self.marks or not self.ends_in_letter(stem):
             stem, mark = word, b""
         return (stem.lower() if stem.isascii() else stem), mark
 
+    @staticmethod
+    def ends_in_letter(stem: bytes) -> bool:
+        if stem[-1:].isascii():
+            return stem[-1:].isalpha()
+        last = normalize("NFC", stem.decode()[-1])
+        return last.lower()[-1].isalpha()  # some letters end in an accent then
+
 
 @lru_cache(maxsize=2)
 def tokenizer(definition: str) -> WordTokenizer:
-    """The tokenizer of a definition, built once in each worker process."""
+    """The tokenizer of a definition, built once in each worker process, where it
+    keeps to one thread: Spark's tasks already use all cores."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordTokenizer(definition)
 
 
