@@ -10,8 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkmass.functions.exact import DEFAULT_NODE_COUNT, DEFAULT_TOTAL_MASS
-from linkmass.operators.scoring import HUB_DEGREE, join_by_source, out_degrees
+from linkmass.functions.exact import (
+    DEFAULT_NODE_COUNT,
+    DEFAULT_TOTAL_MASS,
+    UNITS_PER_ONE,
+    base_units,
+)
+from linkmass.operators.scoring import HUB_DEGREE, join_by_source, out_degrees, share_units
 
 QUANTILES = (0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 
@@ -64,17 +69,18 @@ def approx_quantiles(
 
 def approx_link_scores(
     edges: DataFrame,
-    total_mass: float = DEFAULT_TOTAL_MASS,
+    total_mass=DEFAULT_TOTAL_MASS,
     node_count: int = DEFAULT_NODE_COUNT,
     hub_degree: int = HUB_DEGREE,
 ) -> DataFrame:
-    """(node, score double): the scoring step in floating point, no truncation."""
-    base = float(total_mass) / float(node_count)
-    shares = out_degrees(edges).select(
-        "src", "out_degree", (F.lit(base) / F.col("out_degree")).alias("share")
+    """(node, score double): the scoring step summed in floating point.
+
+    The shares are truncated as in the exact step, so only the sums are rounded."""
+    shares = share_units(out_degrees(edges), base_units(total_mass, node_count)).select(
+        "src", "out_degree", (F.col("share_units").cast("double") / float(UNITS_PER_ONE)).alias("share")
     )
     sent = join_by_source(edges, shares, hub_degree).select(F.col("dst").alias("node"), "share")
-    zeros = shares.select(F.col("src").alias("node"), F.lit(0.0).alias("share"))
+    zeros = shares.where("out_degree > 0").select(F.col("src").alias("node"), F.lit(0.0).alias("share"))
     return sent.unionByName(zeros).groupBy("node").agg(F.sum("share").alias("score"))
 
 

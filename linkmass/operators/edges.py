@@ -20,11 +20,14 @@ def parse_edges(lines: DataFrame, value: str = "value") -> DataFrame:
     Lines without a TAB give nothing; trailing empty fields give pairs with an
     empty target.
     """
+    # The line is taken apart before the explode, not once for each target: a
+    # directory page lists tens of thousands of them.
     fields = tab_fields(F.col(value))
-    return lines.select(
-        fields.getItem(0).alias("src"),
-        F.explode(F.slice(fields, 2, F.size(fields))).alias("dst"),
+    split = lines.select(
+        F.substring_index(value, "\t", 1).alias("src"),
+        F.slice(fields, 2, F.size(fields)).alias("targets"),
     )
+    return split.select("src", F.explode("targets").alias("dst"))
 
 
 def drop_empty_targets(edges: DataFrame) -> DataFrame:

@@ -59,6 +59,8 @@ def degree_histogram(edges: DataFrame) -> DataFrame:
 def graph_summary(lines: DataFrame) -> DataFrame:
     """One row: lines, pairs, empty targets, self-loops, edges, distinct edges,
     sources, nodes, source-only and target-only nodes, largest out-degree."""
+    # The same filter in all branches lets them share one scan and one exchange.
+    lines = lines.where(F.col("value").isNotNull())
     line_count = lines.agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
     pairs = parse_edges(lines)
     pair_stats = pairs.agg(
@@ -88,7 +90,7 @@ def graph_summary(lines: DataFrame) -> DataFrame:
 def validate_link_lines(lines: DataFrame) -> DataFrame:
     """Per link file, counts of lines by shape and of fields by kind."""
     fields = tab_fields(F.col("value"))
-    first = fields.getItem(0)
+    first = F.substring_index("value", "\t", 1)
     rest = F.slice(fields, 2, F.size(fields))
     shaped = lines.select(
         "file",

@@ -95,7 +95,11 @@ def contribution_units(edges: DataFrame, base: int, hub_degree: int = HUB_DEGREE
     sent = join_by_source(edges, shares, hub_degree).select(
         F.col("dst").alias("node"), F.col("share_units").cast(UNITS_TYPE).alias("units")
     )
-    zeros = shares.select(F.col("src").alias("node"), F.lit(0).cast(UNITS_TYPE).alias("units"))
+    # Naming the degree keeps it in this branch's plan, which then reuses the
+    # exchange of the other one instead of counting all edges again.
+    zeros = shares.where("out_degree > 0").select(
+        F.col("src").alias("node"), F.lit(0).cast(UNITS_TYPE).alias("units")
+    )
     return sent.unionByName(zeros)
 
 

@@ -21,9 +21,11 @@ from linkmass.functions.text import score_text as score_text_expr
 from linkmass.operators import adjacency as adj_ops
 from linkmass.operators import edges as edge_ops
 from linkmass.operators import approximate, iterative, ordering, profiling, scoring
+from linkmass.operators.components import connected_components
 from linkmass.session import fresh_dir, shuffle_partitions
 from linkmass.sources import text as text_io
-from linkmass.sources.tables import LINK_LINES, load_lines
+from linkmass.sources.scratch import Scratch
+from linkmass.sources.tables import EXPORT_LINES, LINK_LINES, load_lines
 
 TOP = 100
 
@@ -248,16 +250,17 @@ def approx_top_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def partitioned_score_files(
-    spark: SparkSession, tables_dir: str, reducers: int = 4, output_dir: str | None = None
+    spark: SparkSession, tables_dir: str, reducers: int | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Write the flagship score text with several reducers, each file sorted by
     node bytes, and return (file, pos, node, score_text) read back; ``pos``
-    is the line's byte offset, so it orders the lines of each file."""
+    is the line's byte offset, so it orders the lines of each file. There are as
+    many reducers as shuffle partitions unless given."""
     units = scoring.link_score_units(graph_edges(spark, tables_dir), base_units())
     printed = units.select("node", score_text_expr(F.col("units")).alias("score_text"))
     target = output_dir or fresh_dir(spark, "score_files")
     text_io.write_lines(
-        ordering.sort_by_node(printed, "node", reducers).select(
+        ordering.sort_by_node(printed, "node", reducers or shuffle_partitions(spark)).select(
             F.concat_ws("\t", "node", "score_text")
         ),
         target,
@@ -272,3 +275,15 @@ def hub_degree_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(src, out_degree, distinct_targets, total_edges) of sources with at least
     1% of all edges."""
     return profiling.hub_degree_profile(graph_edges(spark, tables_dir))
+
+
+def link_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(node, component, nodes): the piece of the crawl each node lies in, over the
+    link files and those that other systems exported; named by its smallest id."""
+    lines = link_lines(spark, tables_dir).unionByName(load_lines(spark, tables_dir, EXPORT_LINES))
+    found = Scratch(spark, "link-components").store(connected_components(edge_ops.clean_edges(lines)))
+    sizes = found.groupBy("component").agg(F.count("*").alias("nodes"))
+    # The struct key makes Spark shuffle the sizes anew, so that it can split the
+    # nodes of a large component over several tasks.
+    sizes = sizes.select(F.struct("component").alias("_key"), "nodes")
+    return found.withColumn("_key", F.struct("component")).join(sizes, "_key").drop("_key")

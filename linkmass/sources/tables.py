@@ -16,6 +16,7 @@ from linkmass.functions.text import is_hidden_path
 LINK_LINES = "link_lines"
 ADJACENCY_LINES = "adjacency_lines"
 AMOUNT_LINES = "amount_lines"
+EXPORT_LINES = "export_lines"
 FILE_LISTING = "file_listing"
 
 

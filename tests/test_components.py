@@ -40,3 +40,27 @@ def test_text_ids_empty_input_and_null_ends(spark):
         "a": "", "b": "", "": "", "x": "x", "y": "x",
     }
     assert found(spark, []) == {}
+
+
+def test_crawl_pieces_match_a_brute_force_walk(spark, odd_dir):
+    from collections import Counter
+
+    from linkmass.plans import graph
+    from linkmass.sources.tables import load_lines
+    from linkmass.operators.edges import clean_edges
+
+    lines = load_lines(spark, odd_dir).unionByName(load_lines(spark, odd_dir, "export_lines"))
+    edges = [(r["src"], r["dst"]) for r in clean_edges(lines).collect()]
+    parent = {}
+
+    def top(node):
+        while parent.setdefault(node, node) != node:
+            parent[node] = node = parent[parent[node]]
+        return node
+
+    for a, b in edges:
+        low, high = sorted((top(a), top(b)), key=lambda s: s.encode())
+        parent[high] = low
+    sizes = Counter(top(n) for n in list(parent))
+    found = {r["node"]: (r["component"], r["nodes"]) for r in graph.link_components(spark, odd_dir).collect()}
+    assert found == {n: (top(n), sizes[top(n)]) for n in parent}
