@@ -197,8 +197,11 @@ def toxicity(documents: DataFrame, labels: DataFrame, folds: int = 5) -> DataFra
     scratch = Scratch(documents.sparkSession, "toxicity")
     fold = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
     known = labels.where("toxic IS NOT NULL").select("doc_id", "toxic").withColumn("fold", fold)
+    # Labels grow with the documents, so they are never broadcast. Only texts of the
+    # counted folds are shuffled to meet them.
+    learned = known.where("fold > 1").drop("fold").hint("merge")
     counted = scratch.store(
-        count_grams(documents.select("doc_id", "text").join(known.where("fold > 1").drop("fold"), "doc_id"))
+        count_grams(documents.where(fold > 1).select("doc_id", "text").join(learned, "doc_id"))
     )
     scores = scratch.store(suspicion(documents, log_ratios(counted)))
     scratch.remove(counted)
