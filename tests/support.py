@@ -10,7 +10,7 @@ ROOT = Path(__file__).resolve().parents[1]
 if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
 
-TABLES = ["link_lines", "adjacency_lines", "amount_lines", "file_listing", "lineitem"]
+TABLES = ["link_lines", "adjacency_lines", "amount_lines", "export_lines", "file_listing", "lineitem"]
 
 
 def data_root() -> Path:
