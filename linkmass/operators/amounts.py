@@ -61,10 +61,10 @@ def run_totals(amounts: DataFrame) -> DataFrame:
     )
 
 
-def score_changes(amounts: DataFrame) -> DataFrame:
+def score_changes(amounts: DataFrame, runs: list[str]) -> DataFrame:
     """(run, node, previous, current, change) between consecutive runs.
 
-    Run names are a handful of values (one per score-run folder), so their
+    ``runs`` names all runs: a handful of values (one per score-run folder), so their
     order becomes a literal map from each run to the next; every node's sum
     in a run is then placed under that run and under the next one, and the
     two are matched by a full outer join on (run, node), whose keys are
@@ -72,7 +72,7 @@ def score_changes(amounts: DataFrame) -> DataFrame:
     whole run into one task.
     """
     sums = sum_amounts(amounts).select("run", "node", "amount")
-    runs = sorted(r["run"] for r in sums.select("run").distinct().collect())
+    runs = sorted(runs)
     zero = F.lit(0).cast(SCORE_TYPE)
     schema = f"run string, node string, previous {SCORE_TYPE}, current {SCORE_TYPE}, change {SCORE_TYPE}"
     if len(runs) < 2:

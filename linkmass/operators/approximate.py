@@ -88,10 +88,10 @@ def top_targets(edges: DataFrame, fraction: float = 0.0075) -> DataFrame:
     """(node, in_edges) of every node receiving at least ``fraction`` of all edges.
 
     In-degrees are counted exactly with map-side partial aggregation (a popular
-    target costs one row per task); the edge total is one scalar aggregate.
+    target costs one row per task), and the edge total is summed from them.
     """
-    total = edges.count()
     counts = edges.groupBy(F.col("dst").alias("node")).agg(
         F.count(F.lit(1)).cast("bigint").alias("in_edges")
     )
-    return counts.where(F.col("in_edges") >= F.lit(fraction * total))
+    total = counts.agg(F.sum("in_edges")).scalar()
+    return counts.where(F.col("in_edges") >= F.lit(fraction) * total)

@@ -146,7 +146,7 @@ def hub_degree_profile(edges: DataFrame, min_percent: int = 1) -> DataFrame:
         F.sum("n").cast("bigint").alias("out_degree"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_targets"),
     )
-    total = per_source.agg(F.sum("out_degree")).first()[0] or 0
-    return per_source.where(F.col("out_degree") * 100 >= F.lit(total * min_percent)).select(
-        "src", "out_degree", "distinct_targets", F.lit(total).cast("bigint").alias("total_edges")
+    total = per_source.agg(F.sum("out_degree")).scalar()
+    return per_source.where(F.col("out_degree") * 100 >= total * min_percent).select(
+        "src", "out_degree", "distinct_targets", total.alias("total_edges")
     )

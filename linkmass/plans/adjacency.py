@@ -15,6 +15,7 @@ from linkmass.functions.text import score_text
 from linkmass.operators import adjacency as adj_ops
 from linkmass.session import fresh_dir
 from linkmass.sources import text as text_io
+from linkmass.sources.scratch import Scratch
 from linkmass.sources.tables import ADJACENCY_LINES, load_lines
 
 
@@ -25,7 +26,9 @@ def read_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_adjacency(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """(node, score) from stored adjacency lines, also written as a score text folder."""
-    units = adj_ops.score_adjacency_units(read_adjacency(spark, tables_dir), base_units())
+    units = Scratch(spark, "adjacency-units").store(
+        adj_ops.score_adjacency_units(read_adjacency(spark, tables_dir), base_units())
+    )
     target = output_dir or fresh_dir(spark, "adjacency_scores")
     text_io.write_lines(
         units.select(F.concat_ws("\t", "node", score_text(F.col("units")))), target

@@ -8,9 +8,11 @@ places) and an unreadable amount fails the job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from linkmass.functions.text import is_hidden_path
 from linkmass.operators import amounts as amount_ops
-from linkmass.sources.tables import AMOUNT_LINES, load_lines
+from linkmass.sources.tables import AMOUNT_LINES, load_lines, read_table, run_of
 
 
 def read_amount_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,4 +32,6 @@ def run_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(run, node, previous, current, change) from each run to the next."""
-    return amount_ops.score_changes(read_amount_lines(spark, tables_dir))
+    files = read_table(spark, tables_dir, AMOUNT_LINES).select("file").where(~is_hidden_path(F.col("file")))
+    runs = [r["run"] for r in files.select(run_of(F.col("file")).alias("run")).distinct().collect()]
+    return amount_ops.score_changes(read_amount_lines(spark, tables_dir), runs)

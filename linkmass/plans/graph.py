@@ -22,6 +22,7 @@ from linkmass.operators import adjacency as adj_ops
 from linkmass.operators import edges as edge_ops
 from linkmass.operators import approximate, iterative, ordering, profiling, scoring
 from linkmass.operators.components import connected_components
+from linkmass.operators.hand_off import hand_off_score_units
 from linkmass.session import fresh_dir, shuffle_partitions
 from linkmass.sources import text as text_io
 from linkmass.sources.scratch import Scratch
@@ -147,9 +148,9 @@ def damaged_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def counted_node_link_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One scoring step whose starting mass uses the node count of the data.
 
-    The count is one scalar aggregate; it sets the constant of the plan.
+    The count sets a constant of the plan, so the edges are stored once for both.
     """
-    edges = graph_edges(spark, tables_dir)
+    edges = Scratch(spark, "counted-edges").store(graph_edges(spark, tables_dir))
     nodes = edge_ops.edge_ends(edges).count()
     if nodes == 0:
         return scoring.link_scores(edges)
@@ -159,7 +160,9 @@ def counted_node_link_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_text(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """(node, score_text) in the score-file format, also written as a text folder."""
     units = scoring.link_score_units(graph_edges(spark, tables_dir), base_units())
-    printed = units.select("node", score_text_expr(F.col("units")).alias("score_text"))
+    printed = Scratch(spark, "printed-scores").store(
+        units.select("node", score_text_expr(F.col("units")).alias("score_text"))
+    )
     target = output_dir or fresh_dir(spark, "score_text")
     text_io.write_lines(printed.select(F.concat_ws("\t", "node", "score_text")), target)
     return printed
@@ -167,7 +170,7 @@ def score_text(spark: SparkSession, tables_dir: str, output_dir: str | None = No
 
 def convert_links(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """(src, targets) adjacency lists, also written as adjacency text."""
-    lists = adj_ops.adjacency_lists(graph_edges(spark, tables_dir))
+    lists = Scratch(spark, "lists").store(adj_ops.adjacency_lists(graph_edges(spark, tables_dir)))
     target = output_dir or fresh_dir(spark, "adjacency")
     text_io.write_lines(adj_ops.adjacency_text(lists).select("line"), target)
     return lists
@@ -178,7 +181,7 @@ def adjacency_text(spark: SparkSession, tables_dir: str, output_dir: str | None
     lines = adj_ops.adjacency_text(adj_ops.adjacency_lists(graph_edges(spark, tables_dir)))
     target = output_dir or fresh_dir(spark, "adjacency_text")
     text_io.write_lines(lines.select("line"), target)
-    return text_io.read_values(spark, target).select(
+    return text_io.read_values(spark, target, text_io.NEWLINE).select(
         F.split("value", "\t", 2).getItem(0).alias("src"), F.col("value").alias("line")
     )
 
@@ -196,19 +199,11 @@ def link_scores_without_comments(
 
 def hand_off_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nodes whose score differs when the adjacency text is passed between the
-    two jobs instead of running them as one.
-
-    The hand-off is replayed exactly with column expressions: the lists are
-    printed, then parsed back as the scoring job reads them.
-    """
-    edges = graph_edges(spark, tables_dir)
+    two jobs instead of running them as one."""
+    edges = Scratch(spark, "hand-off-edges").store(graph_edges(spark, tables_dir))
     base = base_units()
     direct = scoring.link_score_units(edges, base)
-    printed = adj_ops.adjacency_text(adj_ops.adjacency_lists(edges)).select(
-        F.lit("").alias("file"), F.lit(0).cast("bigint").alias("pos"), F.col("line").alias("value")
-    )
-    reread = adj_ops.parse_adjacency_lines(printed)
-    via_files = adj_ops.score_adjacency_units(reread, base)
+    via_files = hand_off_score_units(edges, base)
     joined = direct.alias("d").join(via_files.alias("v"), "node", "full_outer")
     return joined.where(
         F.col("d.units").isNull() | F.col("v.units").isNull() | (F.col("d.units") != F.col("v.units"))
@@ -236,7 +231,9 @@ def approx_node_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(q, score) approximate quantiles of the flagship scores."""
-    return approximate.approx_quantiles(link_scores(spark, tables_dir))
+    return approximate.approx_quantiles(
+        Scratch(spark, "quantile-scores").store(link_scores(spark, tables_dir))
+    )
 
 
 def approx_link_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,6 +274,11 @@ def hub_degree_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.hub_degree_profile(graph_edges(spark, tables_dir))
 
 
+def hub_authority_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(node, hub, authority): good hubs link to good authorities; each column sums to 1."""
+    return iterative.hub_authority_scores(graph_edges(spark, tables_dir))
+
+
 def link_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(node, component, nodes): the piece of the crawl each node lies in, over the
     link files and those that other systems exported; named by its smallest id."""

@@ -186,7 +186,7 @@ def test_score_changes_between_runs(spark):
         ("amounts/r3/d00/p", 0, "a\t1.5"),
     ]
     lines = spark.createDataFrame(values, "file string, pos long, value string")
-    rows = amount_ops.score_changes(amount_ops.parse_amount_lines(lines)).collect()
+    rows = amount_ops.score_changes(amount_ops.parse_amount_lines(lines), ["r1", "r2", "r3"]).collect()
     got = {(r.run, r.node): (r.previous, r.current, r.change) for r in rows}
     d = Decimal
     assert got == {
@@ -197,4 +197,4 @@ def test_score_changes_between_runs(spark):
         ("r3", "c"): (d("3"), d("0"), d("-3")),
     }
     single = lines.where(lines.file.startswith("amounts/r1/"))
-    assert amount_ops.score_changes(amount_ops.parse_amount_lines(single)).count() == 0
+    assert amount_ops.score_changes(amount_ops.parse_amount_lines(single), ["r1"]).count() == 0

@@ -4,7 +4,7 @@ on the small tables and on the odd tables (nulls, copies, repeated keys)."""
 import pytest
 
 from support import duckdb_rows, spark_rows
-from linkmass.plans import graph
+from linkmass.plans import exchange, graph
 from linkmass.plans import sql as statements
 
 EXACT = [
@@ -44,3 +44,11 @@ def test_matches_duckdb_statement(spark, request, name, which):
     want = duckdb_rows(statements.statement(name), tables_dir)
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("name", ["compact_link_graph", "score_file_round_trip", "adjacency_round_trip"])
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_exchange_matches_duckdb_statement(spark, request, name, which):
+    tables_dir = request.getfixturevalue(which)
+    got = spark_rows(getattr(exchange, name)(spark, tables_dir))
+    assert got == duckdb_rows(statements.statement(name), tables_dir)
