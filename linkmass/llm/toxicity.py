@@ -1,11 +1,12 @@
 """Toxicity by two class-conditional Kneser-Ney models.
 
-Both models predict the characters of a word, one from toxic and one from
-ordinary documents. They back off to counts that the classes share, so an
-expression that neither class knows well speaks for neither. A word's score is
-its log-likelihood among toxic words less that among ordinary ones; a document
-counts as its most suspicious passage, whose score is divided by its words, so
-that the length of the rest neither hides nor feigns an insult.
+Both models predict the characters of a document, across its words, one from toxic
+and one from ordinary documents. They back off to counts that the classes share, so
+an expression that neither class knows well speaks for neither. A document is judged
+by its log-likelihood among toxic documents less that among ordinary ones, divided by
+its length. One insult in a long text hardly moves that, so the most suspicious word
+counts beside it; as more words make a high maximum likelier, the length does too.
+What each of the three weighs is learned from documents that were not counted.
 
 Counts come from all labelled documents. What is sent to the tasks has a fixed
 size: log-ratios in ``SLOTS`` slots, chosen by a hash of the characters.
@@ -26,50 +27,49 @@ from linkmass.sources.scratch import Scratch
 from linkmass.sources.tables import read_table
 
 ORDER = 4
-BACKOFF_ORDER = 3
 DISCOUNT = 0.75
 SLOTS = 1 << 20
-PASSAGE_WORDS = 1
 DOCUMENTS_AT_ONCE = 256
-CACHED_WORDS = 300_000
-BIN = 0.25
+CACHED_PIECES = 300_000
+#: What a document is judged by, with the widths of the cells it is calibrated in.
+MEASURES = {"per_character": 0.02, "worst_word": 0.25, "log_length": 0.5}
 GRAM = "gram bigint, context bigint, suffix bigint, suffix_context bigint"
 
 
-def words_of(text: str | None) -> list[str]:
-    return (text or "").lower().split()
+def pieces_of(text: str | None) -> list[str]:
+    """The words of a text in order, each with the space after it and the
+    ``ORDER - 1`` characters before it."""
+    words = (text or "").lower().split()
+    start = " " * (ORDER - 2)
+    return [f"{(start + before)[2 - ORDER:]} {word} " for before, word in zip(["", *words], words)]
 
 
-def grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each character with those before it in its word, and the number
-    of characters of each word, its end included. Rows: up to ``ORDER`` characters,
-    the same without the last, up to ``BACKOFF_ORDER``, the same without the last."""
-    line = ("\n" + "\n".join(words) + "\n").encode("utf-32-le", "surrogatepass")
-    chars = np.frombuffer(line, np.uint32).astype(np.uint64)
-    edges = np.flatnonzero(chars == 10)
-    start = np.zeros(len(chars), np.int64)
-    start[edges[:-1] + 1] = edges[:-1]
-    seen = np.arange(len(chars)) - np.maximum.accumulate(start) + 1
+def grams(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes for each character of the pieces' words, and the number of characters
+    of each word, the space after it included. Rows: the character with the
+    ``ORDER - 1`` before it, the same without the last, and both without the first."""
+    chars = np.frombuffer("".join(pieces).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
     hashes = [np.ones(len(chars), np.uint64)]
     for _ in range(ORDER):
         before = np.concatenate([hashes[0][:1], hashes[-1][:-1]])
         mixed = (before + chars + np.uint64(7)) * np.uint64(0x9E3779B97F4A7C15)
         hashes.append(mixed ^ mixed >> np.uint64(31))
-    table, at = np.array(hashes).view(np.int64), np.arange(1, len(chars))
-    full, short = np.minimum(seen[1:], ORDER), np.minimum(seen[1:], BACKOFF_ORDER)
-    rows = [table[full, at], table[full - 1, at - 1], table[short, at], table[short - 1, at - 1]]
-    return np.array(rows), np.diff(edges)
+    at = np.arange(len(chars))
+    at = at[at - np.repeat(np.cumsum(lengths) - lengths, lengths) >= ORDER - 1]
+    rows = [hashes[ORDER][at], hashes[ORDER - 1][at - 1], hashes[ORDER - 1][at], hashes[ORDER - 2][at - 1]]
+    return np.array(rows).view(np.int64), lengths - (ORDER - 1)
 
 
 def count_grams(documents: DataFrame) -> DataFrame:
     """Gram hashes with their counts in toxic and in ordinary documents, from
-    (text, toxic). Words are counted first, and each task adds up its own."""
+    (text, toxic). Pieces are counted first, and each task adds up its own."""
 
     def flush(counts: tuple[Counter, Counter]) -> pa.RecordBatch:
-        words = list(counts[0].keys() | counts[1].keys())
-        rows, sizes = grams(words)
+        pieces = list(counts[0].keys() | counts[1].keys())
+        rows, sizes = grams(pieces)
         _, first, place = np.unique(rows[0], return_index=True, return_inverse=True)
-        sums = [np.bincount(place, np.repeat([c[w] for w in words], sizes)).astype(np.int64) for c in counts]
+        sums = [np.bincount(place, np.repeat([c[p] for p in pieces], sizes)).astype(np.int64) for c in counts]
         return pa.RecordBatch.from_arrays(
             [pa.array(x) for x in (*rows[:, first], sums[1], sums[0])],
             ["gram", "context", "suffix", "suffix_context", "toxic", "ordinary"],
@@ -79,8 +79,8 @@ def count_grams(documents: DataFrame) -> DataFrame:
         counts = Counter(), Counter()
         for batch in batches:
             for text, toxic in zip(batch.column("text"), batch.column("toxic"), strict=True):
-                counts[toxic.as_py() == 1].update(words_of(text.as_py()))
-                if len(counts[0]) + len(counts[1]) > 2 * CACHED_WORDS:
+                counts[toxic.as_py() == 1].update(pieces_of(text.as_py()))
+                if len(counts[0]) + len(counts[1]) > 2 * CACHED_PIECES:
                     yield flush(counts)
                     counts = Counter(), Counter()
         if counts[0] or counts[1]:
@@ -134,8 +134,15 @@ def log_ratios(counted: DataFrame) -> np.ndarray:
     return table
 
 
-def suspicion(documents: DataFrame, ratios: np.ndarray, passage_words: int = PASSAGE_WORDS) -> DataFrame:
-    """(doc_id, suspicion): the highest log-ratio per word of any passage."""
+def measures(pieces: list[str], known: dict[str, float]) -> tuple[float, float, float]:
+    """The ``MEASURES`` of a document, from the log-ratios of its pieces."""
+    ratios = [known[p] for p in pieces]
+    length = sum(map(len, pieces)) - (ORDER - 1) * len(pieces)
+    return sum(ratios) / max(length, 1), max(ratios, default=0.0), math.log1p(length)
+
+
+def suspicion(documents: DataFrame, ratios: np.ndarray) -> DataFrame:
+    """(doc_id, *MEASURES) of every document."""
     sent = documents.sparkSession.sparkContext.broadcast(ratios)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,8 +150,8 @@ def suspicion(documents: DataFrame, ratios: np.ndarray, passage_words: int = PAS
         for whole in batches:
             for at in range(0, whole.num_rows, DOCUMENTS_AT_ONCE):
                 batch = whole.slice(at, DOCUMENTS_AT_ONCE)
-                texts = [words_of(t.as_py()) for t in batch.column("text")]
-                if len(known) > CACHED_WORDS:
+                texts = [pieces_of(t.as_py()) for t in batch.column("text")]
+                if len(known) > CACHED_PIECES:
                     known.clear()
                 if new := list(set().union(*texts) - known.keys()):
                     keys, sizes = grams(new)
@@ -152,37 +159,36 @@ def suspicion(documents: DataFrame, ratios: np.ndarray, passage_words: int = PAS
                     ratio = np.where(np.isnan(ratio), sent.value[1, keys[1] % SLOTS], ratio)
                     sums = np.add.reduceat(ratio, np.cumsum(sizes) - sizes, dtype=np.float64)
                     known.update(zip(new, sums.tolist(), strict=True))
-                scores = []
-                for words in texts:
-                    n = min(passage_words, len(words))
-                    if n < 2:
-                        scores.append(max(map(known.__getitem__, words), default=0.0))
-                        continue
-                    sums = np.cumsum([0.0, *map(known.__getitem__, words)])
-                    scores.append(float((sums[n:] - sums[:-n]).max()) / n)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "suspicion"])
+                found = np.array([measures(pieces, known) for pieces in texts])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, found.T)], ["doc_id", *MEASURES])
 
-    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, suspicion double")
+    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        run, ", ".join(["doc_id bigint", *[f"{m} double" for m in MEASURES]])
+    )
 
 
-def fit_curve(counts: list[tuple[float, int, int]], steps: int = 100) -> tuple[float, float]:
-    """Slope and offset of the logistic curve through (suspicion, toxic documents,
+def fit_curve(counts: list[tuple[float, ...]], steps: int = 100) -> tuple[list[float], float]:
+    """Slopes and offset of the logistic curve through (*measures, toxic documents,
     ordinary documents), held slightly back so that clean splits have a finite one."""
-    toxic, ordinary = sum(c[1] for c in counts), sum(c[2] for c in counts)
+    toxic, ordinary = sum(c[-2] for c in counts), sum(c[-1] for c in counts)
     if not toxic or not ordinary:
-        return 0.0, math.log((toxic + 0.5) / (ordinary + 0.5))
-    x, a, b = np.array(counts, float).T
-    middle, spread = x.mean(), x.std() or 1.0
-    x = np.stack([(x - middle) / spread, np.ones_like(x)])
+        return [0.0] * len(MEASURES), math.log((toxic + 0.5) / (ordinary + 0.5))
+    *x, a, b = np.array(counts, float).T
+    n = a + b
+    middle = np.average(x, axis=1, weights=n)
+    spread = np.sqrt(np.average((np.array(x) - middle[:, None]) ** 2, axis=1, weights=n))
+    spread[spread == 0] = 1.0
+    x = np.vstack([(np.array(x) - middle[:, None]) / spread[:, None], np.ones_like(n)])
     high, low = (toxic + 1) / (toxic + 2), 1 / (ordinary + 2)
-    n, hits = a + b, a * high + b * low
-    w = np.zeros(2)
+    hits = a * high + b * low
+    ridge = np.diag([1e-3] * len(middle) + [1e-6])
+    w = np.zeros(len(x))
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(w @ x, -30, 30)))
-        ridge = np.diag([1e-3, 1e-6])
         step = np.linalg.solve((x * n * p * (1 - p)) @ x.T + ridge, x @ (hits - n * p) - ridge @ w)
         w += np.clip(step, -2, 2)
-    return float(w[0] / spread), float(w[1] - w[0] * middle / spread)
+    slopes = w[:-1] / spread
+    return slopes.tolist(), float(w[-1] - slopes @ middle)
 
 
 def toxicity(documents: DataFrame, labels: DataFrame, folds: int = 5) -> DataFrame:
@@ -190,8 +196,9 @@ def toxicity(documents: DataFrame, labels: DataFrame, folds: int = 5) -> DataFra
     text), learned from ``labels`` (doc_id, toxic).
 
     The fold of a document is the CRC-32 of its id modulo ``folds``. Fold 0 is held
-    out, fold 1 turns suspicion into a probability, and the others are counted.
-    Null labels are ignored, null or empty texts have suspicion 0, and without
+    out, fold 1 turns the measures into a probability, and the others are counted.
+    Null labels are ignored, null or empty texts count as
+    no characters, and without
     labels of both kinds the score is the same for all documents.
     """
     scratch = Scratch(documents.sparkSession, "toxicity")
@@ -205,13 +212,14 @@ def toxicity(documents: DataFrame, labels: DataFrame, folds: int = 5) -> DataFra
     )
     scores = scratch.store(suspicion(documents, log_ratios(counted)))
     scratch.remove(counted)
-    bins = (
+    cells = (
         scores.join(known.where("fold = 1"), "doc_id")
-        .groupBy((F.round(F.col("suspicion") / BIN) * BIN).alias("at"))
+        .groupBy(*[(F.round(F.col(m) / width) * width).alias(m) for m, width in MEASURES.items()])
         .agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") != 1))
     )
-    slope, offset = fit_curve([tuple(r) for r in bins.collect()])
-    score = 1 / (1 + F.exp(-(F.lit(slope) * F.col("suspicion") + F.lit(offset))))
+    slopes, offset = fit_curve([tuple(r) for r in cells.collect()])
+    evidence = sum((F.lit(slope) * F.col(m) for m, slope in zip(MEASURES, slopes, strict=True)), F.lit(offset))
+    score = 1 / (1 + F.exp(-evidence))
     return scores.select(
         "doc_id", (fold == 0).alias("held_out"), score.alias("score")
     ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -27,6 +27,21 @@ def test_held_out_insults_are_found(spark):
     assert len(wrong) <= 2
 
 
+def test_hostility_spread_over_ordinary_words_is_found(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abdegiklmnoprstu", k=rng.randrange(3, 8))) for _ in range(60)]
+    docs, labels = [], []
+    for i in range(600):
+        # Both kinds use every word, toxic ones some of them more often.
+        bad = i % 3 == 1
+        weights = [3 if (k < 30) == bad else 2 for k in range(60)]
+        docs.append((i, " ".join(rng.choices(words, weights, k=rng.randrange(300, 900))), "xx", None))
+        labels.append((i, int(bad), None))
+    found = toxicity(spark.createDataFrame(docs, DOCS), spark.createDataFrame(labels, LABELS)).collect()
+    held = [r for r in found if r["held_out"]]
+    assert sum(r["predicted"] == (r["doc_id"] % 3 == 1) for r in held) >= 0.95 * len(held)
+
+
 def test_without_labels_or_documents(spark):
     docs = spark.createDataFrame([(1, "a b", "x", None), (2, None, None, None)], DOCS)
     none = spark.createDataFrame([(1, None, None)], LABELS)
