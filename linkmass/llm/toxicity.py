@@ -8,15 +8,16 @@ its length. One insult in a long text hardly moves that, so the most suspicious
 counts beside it; as more words make a high maximum likelier, the length does too.
 What each of the three weighs is learned from documents that were not counted.
 
-Counts come from all labelled documents. What is sent to the tasks has a fixed
-size: log-ratios in ``SLOTS`` slots, chosen by a hash of the characters.
+Documents are dealt to packs by their ids, once. A pack meets the labels of its
+documents to be counted, and later the log-ratios of the grams that it holds, which
+are looked up by a join. So neither the models nor the labels have to fit into one
+task, however many grams the documents have.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +29,11 @@ from linkmass.sources.tables import read_table
 
 ORDER = 4
 DISCOUNT = 0.75
-SLOTS = 1 << 20
+PACK_DOCUMENTS = 2048
 DOCUMENTS_AT_ONCE = 256
-CACHED_PIECES = 300_000
 #: What a document is judged by, with the widths of the cells it is calibrated in.
 MEASURES = {"per_character": 0.02, "worst_word": 0.25, "log_length": 0.5}
-GRAM = "gram bigint, context bigint, suffix bigint, suffix_context bigint"
+GRAM = "gram bigint not null, context bigint not null, suffix bigint not null, suffix_context bigint not null"
 
 
 def pieces_of(text: str | None) -> list[str]:
@@ -61,49 +61,44 @@ def grams(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.array(rows).view(np.int64), lengths - (ORDER - 1)
 
 
-def count_grams(documents: DataFrame) -> DataFrame:
+def count_grams(packs: DataFrame, labels: DataFrame) -> DataFrame:
     """Gram hashes with their counts in toxic and in ordinary documents, from
-    (text, toxic). Pieces are counted first, and each task adds up its own."""
+    (pack, doc_id, text) and (pack, doc_id, toxic). Pieces are counted first."""
 
-    def flush(counts: tuple[Counter, Counter]) -> pa.RecordBatch:
+    def run(texts: pa.Table, judged: pa.Table) -> pa.Table:
+        counts = Counter(), Counter()
+        known = dict(zip(judged.column("doc_id").to_pylist(), judged.column("toxic").to_pylist(), strict=True))
+        for doc_id, text in zip(texts.column("doc_id").to_pylist(), texts.column("text"), strict=True):
+            if doc_id in known:
+                counts[known[doc_id] == 1].update(pieces_of(text.as_py()))
         pieces = list(counts[0].keys() | counts[1].keys())
         rows, sizes = grams(pieces)
         _, first, place = np.unique(rows[0], return_index=True, return_inverse=True)
         sums = [np.bincount(place, np.repeat([c[p] for p in pieces], sizes)).astype(np.int64) for c in counts]
-        return pa.RecordBatch.from_arrays(
+        return pa.table(
             [pa.array(x) for x in (*rows[:, first], sums[1], sums[0])],
             ["gram", "context", "suffix", "suffix_context", "toxic", "ordinary"],
         )
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Counter(), Counter()
-        for batch in batches:
-            for text, toxic in zip(batch.column("text"), batch.column("toxic"), strict=True):
-                counts[toxic.as_py() == 1].update(pieces_of(text.as_py()))
-                if len(counts[0]) + len(counts[1]) > 2 * CACHED_PIECES:
-                    yield flush(counts)
-                    counts = Counter(), Counter()
-        if counts[0] or counts[1]:
-            yield flush(counts)
-
     return (
-        documents.select("text", "toxic")
-        .mapInArrow(run, f"{GRAM}, toxic bigint, ordinary bigint")
+        packs.groupBy("pack").cogroup(labels.groupBy("pack"))
+        .applyInArrow(run, f"{GRAM}, toxic bigint, ordinary bigint")
         .groupBy("gram", "context", "suffix", "suffix_context")
         .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
     )
 
 
-def log_ratios(counted: DataFrame) -> np.ndarray:
-    """Two rows of ``SLOTS`` log-ratios, toxic to ordinary: of known grams, and of
-    the contexts' weight for what they have not been followed by. Grams that share
-    a slot have their mean, weighted by their counts."""
+def log_ratios(counted: DataFrame) -> DataFrame:
+    """(key, ratio): log-ratios, toxic to ordinary, of the counted grams, and of the
+    contexts' weight for what they have not been followed by."""
     contexts = counted.groupBy("context").agg(
         *[F.sum(c).alias(f"all_{c}") for c in ("toxic", "ordinary")],
         *[F.sum((F.col(c) > 0).cast("double")).alias(f"kinds_{c}") for c in ("toxic", "ordinary")],
     )
-    suffixes = counted.groupBy("suffix").agg(F.count("*").alias("continues"))
-    wholes = counted.groupBy("suffix_context").agg(F.count("*").alias("continued"))
+    # All branches read both counts, so that Spark counts the grams only once.
+    kinds = F.count_if(F.col("toxic") + F.col("ordinary") > 0)
+    suffixes = counted.groupBy("suffix").agg(kinds.alias("continues"))
+    wholes = counted.groupBy("suffix_context").agg(kinds.alias("continued"))
     shared = F.col("continues") / F.col("continued")
 
     def weight(kind: str) -> F.Column:
@@ -114,24 +109,16 @@ def log_ratios(counted: DataFrame) -> np.ndarray:
         own = F.greatest(F.col(kind) - DISCOUNT, F.lit(0.0)) / F.greatest(F.col(f"all_{kind}"), F.lit(1))
         return own + weight(kind) * shared
 
-    known = counted.join(contexts, "context").join(suffixes, "suffix").join(wholes, "suffix_context")
-    ratios = known.select(
-        F.lit(0).alias("row"), F.col("gram").alias("key"), (F.col("toxic") + F.col("ordinary")).alias("n"),
-        F.log(likelihood("toxic") / likelihood("ordinary")).alias("ratio"),
-    ).unionByName(
-        contexts.select(
-            F.lit(1).alias("row"), F.col("context").alias("key"), (F.col("all_toxic") + F.col("all_ordinary")).alias("n"),
-            F.log(weight("toxic") / weight("ordinary")).alias("ratio"),
-        )
+    known = (
+        counted.join(contexts.hint("merge"), "context")
+        .join(suffixes.hint("merge"), "suffix")
+        .join(wholes.hint("merge"), "suffix_context")
     )
-    slots = ratios.groupBy("row", F.pmod("key", F.lit(SLOTS)).cast("int").alias("slot")).agg(
-        (F.sum(F.col("ratio") * F.col("n")) / F.sum("n")).cast("float").alias("ratio")
+    return known.select(
+        F.col("gram").alias("key"), F.log(likelihood("toxic") / likelihood("ordinary")).cast("float").alias("ratio")
+    ).unionByName(
+        contexts.select(F.col("context").alias("key"), F.log(weight("toxic") / weight("ordinary")).cast("float").alias("ratio"))
     )
-    found = slots.toArrow()
-    table = np.full((2, SLOTS), np.nan, np.float32)
-    table[found.column("row").to_numpy(), found.column("slot").to_numpy()] = found.column("ratio").to_numpy()
-    table[1] = np.nan_to_num(table[1])
-    return table
 
 
 def measures(pieces: list[str], known: dict[str, float]) -> tuple[float, float, float]:
@@ -141,28 +128,41 @@ def measures(pieces: list[str], known: dict[str, float]) -> tuple[float, float,
     return sum(ratios) / max(length, 1), max(ratios, default=0.0), math.log1p(length)
 
 
-def suspicion(documents: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """(doc_id, *MEASURES) of every document."""
-    sent = documents.sparkSession.sparkContext.broadcast(ratios)
+def suspicion(packs: DataFrame, ratios: DataFrame) -> DataFrame:
+    """(doc_id, *MEASURES) of every document in (pack, doc_id, text)."""
+
+    def needed(texts: pa.Table) -> pa.Table:
+        pieces = list(set().union(*(pieces_of(t.as_py()) for t in texts.column("text"))))
+        keys = np.unique(grams(pieces)[0][:2])
+        return pa.table({"pack": pa.repeat(texts.column("pack")[0], len(keys)), "key": keys})
+
+    def run(texts: pa.Table, found: pa.Table) -> pa.Table:
+        order = np.argsort(found.column("key").to_numpy())
+        # The last row stands for what no labelled document holds.
+        keys = np.append(found.column("key").to_numpy()[order], 0)
+        ratios = np.append(found.column("ratio").to_numpy()[order], 0).astype(np.float64)
+
+        def places(wanted: np.ndarray) -> np.ndarray:
+            at = np.searchsorted(keys[:-1], wanted)
+            return np.where(keys[at] == wanted, at, len(order))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, float] = {}
-        for whole in batches:
-            for at in range(0, whole.num_rows, DOCUMENTS_AT_ONCE):
-                batch = whole.slice(at, DOCUMENTS_AT_ONCE)
-                texts = [pieces_of(t.as_py()) for t in batch.column("text")]
-                if len(known) > CACHED_PIECES:
-                    known.clear()
-                if new := list(set().union(*texts) - known.keys()):
-                    keys, sizes = grams(new)
-                    ratio = sent.value[0, keys[0] % SLOTS]
-                    ratio = np.where(np.isnan(ratio), sent.value[1, keys[1] % SLOTS], ratio)
-                    sums = np.add.reduceat(ratio, np.cumsum(sizes) - sizes, dtype=np.float64)
-                    known.update(zip(new, sums.tolist(), strict=True))
-                found = np.array([measures(pieces, known) for pieces in texts])
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, found.T)], ["doc_id", *MEASURES])
-
-    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        rows = []
+        for at in range(0, texts.num_rows, DOCUMENTS_AT_ONCE):
+            split = [pieces_of(t.as_py()) for t in texts.column("text").slice(at, DOCUMENTS_AT_ONCE)]
+            if new := list(set().union(*split) - known.keys()):
+                wanted, sizes = grams(new)
+                place = places(wanted[0])
+                unseen = np.flatnonzero(place == len(order))
+                place[unseen] = places(wanted[1, unseen])
+                sums = np.add.reduceat(ratios[place], np.cumsum(sizes) - sizes)
+                known.update(zip(new, sums.tolist(), strict=True))
+            rows += [measures(pieces, known) for pieces in split]
+        columns = np.array(rows).reshape(-1, len(MEASURES)).T
+        return pa.table([texts.column("doc_id"), *map(pa.array, columns)], ["doc_id", *MEASURES])
+
+    found = packs.groupBy("pack").applyInArrow(needed, "pack bigint, key bigint").join(ratios.hint("merge"), "key")
+    return packs.groupBy("pack").cogroup(found.select("pack", "key", "ratio").groupBy("pack")).applyInArrow(
         run, ", ".join(["doc_id bigint", *[f"{m} double" for m in MEASURES]])
     )
 
@@ -204,14 +204,10 @@ def toxicity(documents: DataFrame, labels: DataFrame, folds: int = 5) -> DataFra
     scratch = Scratch(documents.sparkSession, "toxicity")
     fold = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
     known = labels.where("toxic IS NOT NULL").select("doc_id", "toxic").withColumn("fold", fold)
-    # Labels grow with the documents, so they are never broadcast. Only texts of the
-    # counted folds are shuffled to meet them.
-    learned = known.where("fold > 1").drop("fold").hint("merge")
-    counted = scratch.store(
-        count_grams(documents.where(fold > 1).select("doc_id", "text").join(learned, "doc_id"))
-    )
-    scores = scratch.store(suspicion(documents, log_ratios(counted)))
-    scratch.remove(counted)
+    pack = F.pmod(F.xxhash64("doc_id"), F.lit(documents.count() // PACK_DOCUMENTS + 1)).alias("pack")
+    packs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").select(pack, "doc_id", "text")
+    learned = known.where("fold > 1").select(F.col("doc_id").cast("bigint").alias("doc_id"), "toxic")
+    scores = scratch.store(suspicion(packs, log_ratios(count_grams(packs, learned.select(pack, "doc_id", "toxic")))))
     cells = (
         scores.join(known.where("fold = 1"), "doc_id")
         .groupBy(*[(F.round(F.col(m) / width) * width).alias(m) for m, width in MEASURES.items()])

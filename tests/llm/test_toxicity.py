@@ -1,7 +1,7 @@
 import random
 import zlib
 
-from linkmass.llm.toxicity import document_toxicity, toxicity
+from linkmass.llm.toxicity import GRAM, document_toxicity, log_ratios, toxicity
 
 DOCS, LABELS = "doc_id bigint, text string, lang string, toxic string", "doc_id bigint, toxic int, text string"
 
@@ -42,6 +42,15 @@ def test_hostility_spread_over_ordinary_words_is_found(spark):
     assert sum(r["predicted"] == (r["doc_id"] % 3 == 1) for r in held) >= 0.95 * len(held)
 
 
+def test_grams_with_like_hashes_keep_their_own_ratios(spark):
+    # The hashes of the two grams differ in their high bits only.
+    rows = [(5, 1, 11, 21, 9, 0), (5 + (1 << 40), 2, 12, 21, 0, 900)]
+    counted = spark.createDataFrame(rows, f"{GRAM}, toxic bigint, ordinary bigint")
+    ratios = dict(log_ratios(counted).collect())
+    assert set(ratios) == {5, 5 + (1 << 40), 1, 2}
+    assert ratios[5] > 0 > ratios[5 + (1 << 40)]
+
+
 def test_without_labels_or_documents(spark):
     docs = spark.createDataFrame([(1, "a b", "x", None), (2, None, None, None)], DOCS)
     none = spark.createDataFrame([(1, None, None)], LABELS)
