@@ -129,22 +129,23 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE, blocks: int = BLOCK
     """(vec_id, n_links, component_id, kept), one row per row of ``vectors``.
 
     Reads vec_id (unique, not null) and embedding. Vectors that are null, zero or
-    hold null or non-finite components are linked with nothing; nor are those
-    with another number of components than most. Equal vectors are compared once.
+    hold null or non-finite components are linked with nothing. The others are
+    compared with those of the same length, equal vectors once.
     """
     scratch = Scratch(vectors.sparkSession, "embeddings")
     rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), "embedding")
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     valid = rows.where(finite & F.exists("embedding", lambda x: x != 0))
-    sizes = valid.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size = sizes["size"] if sizes else 0
-    valid = valid.where(F.size("embedding") == size)
     groups = scratch.store(
         valid.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     )
-    if not size:
-        return rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    found = scratch.store(linked_vectors(groups, size, cosine, blocks, tile_rows))
+    size = F.size("embedding")
+    several = groups.groupBy(size.alias("size")).count().where("count > 1").orderBy("size").collect()
+    found = vectors.sparkSession.createDataFrame([], "src bigint, dst bigint, links bigint")
+    for row in several:
+        alike = groups.where(size == row["size"])
+        found = found.unionByName(linked_vectors(alike, row["size"], cosine, blocks, tile_rows))
+    found = scratch.store(found)
     components = connected_components(found.where("dst IS NOT NULL"))
     linked = found.groupBy(F.col("src").alias("id")).agg(F.sum("links").alias("links"))
     known = (

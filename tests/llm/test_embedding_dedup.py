@@ -45,6 +45,17 @@ def test_links_match_comparing_all_pairs(spark):
     assert found(df.limit(0)) == {}
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rng = np.random.default_rng(4)
+    parts = []
+    for first, size, count in ((0, 12, 30), (100, 5, 12), (200, 3, 1)):
+        rows = rng.normal(size=(count, size))
+        rows = [*rows, *(rows + 0.01), rows[0]]
+        parts.append([(first + i, v.tolist()) for i, v in enumerate(rows)])
+    df = spark.createDataFrame([(i, v, 1, None) for part in parts for i, v in part], SCHEMA)
+    assert found(df) == brute(parts[0]) | brute(parts[1]) | brute(parts[2])
+
+
 def test_query_matches_comparing_all_pairs(spark, odd_dir):
     rows = [tuple(r) for r in spark.read.parquet(f"{odd_dir}/embeddings.parquet").select("vec_id", "embedding").collect()]
     assert {r[0]: tuple(r)[1:] for r in embedding_near_dedup(spark, odd_dir).collect()} == brute(rows)
