@@ -9,8 +9,8 @@ out after one small shuffle.
 Pieces that always follow one another are a path without branches. They are joined into
 one long passage, known by the place where it first occurs, and a document that holds
 the beginning of a passage holds all of it. Where documents only share a part of a piece,
-its windows are compared one by one. Each find names the words it stands for by a
-128-bit digest taken at its source, and counts only if the document has those words.
+its windows are compared one by one. Each find carries a digest of the words that stand
+at its source, and counts only if the document has the same words.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ WINDOW = 13
 GRAM = 4
 ROWS_AT_ONCE = 256
 PIECES = "doc_id bigint, start bigint, windows bigint, anchor bigint, piece bigint"
-DIGESTS = "doc_id bigint, start bigint, windows bigint, digest binary"
+DIGESTS = "doc_id bigint, start bigint, windows bigint, whole boolean, digest bigint"
+DIGEST_SEED = 13
 
 
 class Words:
@@ -43,9 +44,10 @@ class Words:
         self.ends = np.cumsum(sizes + 1) - 1
         self.starts = self.ends - sizes
 
-    def digest(self, start: int, words: int) -> bytes:
-        """128 bits that stand for ``words`` words from ``start`` on."""
-        return xxhash.xxh3_128_digest(self.line[self.starts[start] : self.ends[start + words - 1]])
+    def digest(self, start: int, words: int) -> int:
+        """A signed 64-bit hash of ``words`` words from ``start`` on, unlike that of pieces."""
+        number = xxhash.xxh3_64_intdigest(self.line[self.starts[start] : self.ends[start + words - 1]], DIGEST_SEED)
+        return number - (number >> 63 << 64)
 
 
 def pieces_of(words: Words, window: int = WINDOW, gram: int = GRAM) -> tuple[np.ndarray, ...]:
@@ -80,46 +82,48 @@ def text_pieces(documents: DataFrame, window: int = WINDOW, gram: int = GRAM) ->
 
 
 def _spread_join(rows: DataFrame, found: DataFrame, key: str) -> DataFrame:
-    """Join on ``key``, shuffled anew by a struct, which lets adaptive execution split
-    the rows of a key that many documents hold."""
-    right = found.withColumn("_key", F.struct(key)).drop(key)
-    return rows.withColumn("_key", F.struct(key)).join(right, "_key").drop("_key")
-
-
-def passages(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct pieces as (piece, anchor, windows, source, source_start, last,
-    holders), and the unbranched passages that several documents hold as (piece,
-    source, source_start, windows), ``piece`` being the first one of a passage."""
-    scratch = Scratch(pieces.sparkSession, "passages")
-    distinct = scratch.store(
-        pieces.groupBy("piece").agg(
-            F.first("anchor").alias("anchor"), F.first("windows").alias("windows"),
-            F.min(F.struct("doc_id", "start")).alias("source"), F.max("doc_id").alias("last"), F.count("*").alias("holders"),
-        ).select("piece", "anchor", "windows", F.col("source.doc_id").alias("source"),
-                 F.col("source.start").alias("source_start"), "last", "holders")
+    """Join on the number ``key``, shuffled anew by its complement, which lets adaptive
+    execution split the rows of a key that many documents hold."""
+    other = found.withColumn("_other", F.bitwise_not(key)).drop(key)
+    return rows.join(other, F.bitwise_not(rows[key]) == F.col("_other")).drop("_other")
+
+
+def distinct_pieces(pieces: DataFrame) -> DataFrame:
+    """Each piece once, with its first document and the places there (``source``,
+    ``source_start``, and whether it occurs ``twice`` there), its last document, and
+    hashes of all places where it starts and where it ends."""
+    place = F.struct("doc_id", "start")
+    known = pieces.groupBy("piece").agg(
+        F.first("anchor").alias("anchor"), F.first("windows").alias("windows"),
+        F.min(place).alias("first"), F.max(F.struct(-F.col("doc_id"), "start")).alias("again"), F.max("doc_id").alias("last"),
+        F.bit_xor(F.xxhash64("doc_id", "start")).alias("starts"),
+        F.bit_xor(F.xxhash64("doc_id", F.col("start") + F.col("windows"))).alias("ends"),
     )
-    shared = distinct.where("source < last")
-    ahead = pieces.select("doc_id", (F.col("start") + F.col("windows")).alias("start"), F.col("piece").alias("previous"))
-    steps = pieces.select("doc_id", "start", "piece").join(ahead, ["doc_id", "start"]).groupBy("previous", "piece").agg(F.count("*").alias("steps"))
-    # Neither piece occurs without the other, so nothing branches off between them.
-    unbranched = (
-        steps.join(shared.select("piece", "holders"), "piece").where("holders = steps").drop("holders")
-        .join(shared.select(F.col("piece").alias("previous"), "holders"), "previous").where("holders = steps")
-        .select("piece", F.lit(0).alias("begins"))
+    return known.select(
+        "piece", "anchor", "windows", F.col("first.doc_id").alias("source"), F.col("first.start").alias("source_start"),
+        (F.col("first.start") < F.col("again.start")).alias("twice"), "last", "starts", "ends",
     )
+
+
+def passages(distinct: DataFrame) -> DataFrame:
+    """(piece, source, source_start, windows) of the unbranched passages that several
+    documents hold; ``piece`` is the first one of a passage."""
+    shared = distinct.where("source < last")
+    # One piece starts wherever the other ends: nothing branches off between them.
+    unbranched = shared.select("piece", "starts").join(shared.select(F.col("ends").alias("starts")), "starts")
     # The pieces of a path follow one another at its source as well.
     order = Window.partitionBy("source").orderBy("source_start")
-    joined = (
-        shared.join(unbranched, "piece", "left")
+    return (
+        shared.join(unbranched.select("piece", F.lit(0).alias("begins")), "piece", "left")
         .withColumn("path", F.sum(F.coalesce("begins", F.lit(1))).over(order))
         .groupBy("source", "path")
         .agg(F.min("source_start").alias("source_start"), F.min_by("piece", "source_start").alias("piece"), F.sum("windows").alias("windows"))
+        .select("piece", "source", "source_start", "windows")
     )
-    return distinct, joined.select("piece", "source", "source_start", "windows")
 
 
 def span_digests(documents: DataFrame, spans: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(doc_id, start, windows, digest) of the words that ``spans`` (doc_id, start,
+    """(doc_id, start, windows, whole, digest) of the words that ``spans`` (doc_id, start,
     windows, whole) cover: one for the whole span, or one for each window in it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,9 +134,9 @@ def span_digests(documents: DataFrame, spans: DataFrame, window: int = WINDOW) -
                 for span in wanted.as_py():
                     start, windows = span["start"], span["windows"]
                     parts = [(start, windows)] if span["whole"] else [(start + i, 1) for i in range(windows)]
-                    rows += [(doc_id.as_py(), at, n, words.digest(at, n + window - 1)) for at, n in parts]
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int64()] * 3 + [pa.binary()])]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "windows", "digest"])
+                    rows += [(doc_id.as_py(), at, n, span["whole"], words.digest(at, n + window - 1)) for at, n in parts]
+            columns = list(map(pa.array, zip(*rows, strict=True)))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "windows", "whole", "digest"])
 
     wanted = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "windows", "whole")).alias("wanted"))
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("text"))
@@ -150,33 +154,39 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW, gram: int = GRAM)
     anchors = everything.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     pieces = scratch.store(_spread_join(everything, anchors.where("low < high").select("anchor"), "anchor"))
     scratch.remove(everything)
-    distinct, paths = passages(pieces)
+    distinct = scratch.store(distinct_pieces(pieces))
+    paths = scratch.store(passages(distinct))
     long = scratch.store(
         _spread_join(pieces.select("doc_id", "start", "piece"), paths, "piece").where("doc_id > source").drop("piece")
     )
     # Other pieces around the same anchor can have windows in common with a piece
     # where it first occurs; its later occurrences are repeated as a whole.
-    firsts = pieces.select("doc_id", "start", "piece").join(
-        distinct.select("piece", "anchor", "windows", F.col("source").alias("doc_id")), ["piece", "doc_id"]
-    )
     around = distinct.groupBy("anchor").agg(F.min("source").alias("low"), F.max("source").alias("high"))
-    unsure = _spread_join(firsts, around.where("low < high").select("anchor"), "anchor")
+    unsure = scratch.store(
+        _spread_join(distinct, around.where("low < high").select("anchor"), "anchor")
+        .select("piece", F.col("source").alias("doc_id"), F.col("source_start").alias("start"), "windows", "twice")
+    )
+    several = scratch.store(unsure.where("twice").select("piece", "doc_id"))
+    places = unsure.where("not twice").select("doc_id", "start", "windows").unionByName(
+        pieces.join(several, ["piece", "doc_id"]).select("doc_id", "start", "windows")
+    )
     sources = long.select(F.col("source").alias("doc_id"), F.col("source_start").alias("start"), "windows").distinct()
-    known = scratch.store(
-        span_digests(
-            documents,
-            scratch.store(
-                unsure.select("doc_id", "start", "windows", F.lit(False).alias("whole"))
-                .unionByName(sources.withColumn("whole", F.lit(True)))
-            ),
-            window,
-        )
+    spans = scratch.store(
+        places.withColumn("whole", F.lit(False)).unionByName(sources.withColumn("whole", F.lit(True)))
+    )
+    known = scratch.store(span_digests(documents, spans, window))
+    scratch.remove(pieces, distinct, paths, unsure, several, spans)
+    single = known.where("not whole").select("doc_id", "start", "digest")
+    first = single.groupBy("digest").agg(
+        F.min("doc_id").alias("source"), F.min_by("start", "doc_id").alias("source_start"), F.max("doc_id").alias("last")
     )
-    single = known.where("windows = 1")
-    first = single.groupBy("digest").agg(F.min("doc_id").alias("source"), F.min_by("start", "doc_id").alias("source_start"), F.max("doc_id").alias("last"))
     windows = _spread_join(single, first.where("source < last").drop("last"), "digest").where("doc_id > source")
-    places = known.select(F.col("doc_id").alias("source"), F.col("start").alias("source_start"), "windows", "digest").distinct()
-    return long.join(places, ["source", "source_start", "windows"]).unionByName(windows)
+    digests = known.where("whole").select(
+        F.col("doc_id").alias("source"), F.col("start").alias("source_start"), "windows", "digest"
+    )
+    return long.join(digests, ["source", "source_start", "windows"]).unionByName(
+        windows.withColumn("windows", F.lit(1).cast("bigint"))
+    )
 
 
 def without_repeats(documents: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
