@@ -161,7 +161,7 @@ def write_archives(
 
     Page ids are unique. The payload is the html in UTF-8; null counts as empty.
     Of equal payloads of at least ``revisit_bytes``, the largest page_id holds
-    the response. An archive gets about ``archive_bytes`` of payload. An empty
+    the response. An archive gets up to about ``archive_bytes`` of payload. An empty
     table gives a folder without records.
     """
     scratch = Scratch(pages.sparkSession, "warc")
@@ -184,27 +184,35 @@ def write_archives(
         .select("page_id", "holder")
     )
     total = sums.agg(F.sum("size")).first()[0] or 0
-    files = 1 + int(total) // archive_bytes
+    # Pages fall unevenly, so archives are planned to be four fifths full.
+    files = 1 + 5 * int(total) // (4 * archive_bytes)
     dictionary = train_dictionary(pages)
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         encoder = zstandard.ZstdCompressor(level=3, dict_data=known, write_checksum=True)
-        begun = not dictionary
+        begun, revisit = not dictionary, None
         for batch in batches:
             frames = []
             if not begun and batch.num_rows:
                 frames = [DICTIONARY_FRAME.to_bytes(4, "little") + len(dictionary).to_bytes(4, "little") + dictionary]
                 begun = True
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                page_id, url, html, holder = row
-                frames.append(encoder.compress(record_bytes(page_id, url, (html or "").encode(), holder, date)))
+            for page_id, url, html, holder in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if holder is not None:
+                    revisit = page_id, holder
+                    continue
+                refers_to = revisit[1] if revisit and revisit[0] == page_id else None
+                frames.append(encoder.compress(record_bytes(page_id, url, (html or "").encode(), refers_to, date)))
             yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], ["frame"])
 
+    # A revisit goes ahead of its page as a row of its own, so pages are shuffled once.
+    nothing = F.lit(None).cast("string")
+    ahead = revisits.select("page_id", nothing.alias("url"), nothing.alias("html"), F.col("holder").cast("bigint").alias("holder"))
     records = (
-        pages.select("page_id", "url", "html")
+        pages.select("page_id", "url", "html", F.lit(None).cast("bigint").alias("holder"))
+        .unionByName(ahead)
         .repartition(files, "page_id")
-        .join(revisits.repartition(files, "page_id"), "page_id", "left")
+        .sortWithinPartitions("page_id", F.desc_nulls_last("holder"))
         .mapInArrow(compress, "frame binary")
     )
     write_binary(records, folder, EMPTY_FRAME)
