@@ -4,9 +4,10 @@ Both models predict the characters of a document, across its words, one from tox
 and one from ordinary documents. They back off to counts that the classes share, so
 an expression that neither class knows well speaks for neither. A document is judged
 by its log-likelihood among toxic documents less that among ordinary ones, divided by
-its length. One insult in a long text hardly moves that, so the most suspicious word
-counts beside it; as more words make a high maximum likelier, the length does too.
-What each of the three weighs is learned from documents that were not counted.
+its length. One insult in a long text hardly moves that, so each word is judged in the
+same way and the most suspicious one counts beside the whole; as more words make a high
+maximum likelier, the length does too. What each of the three weighs is learned from
+documents that were not counted.
 
 Documents are dealt to packs by their ids, once. A pack meets the labels of its
 documents to be counted, and later the log-ratios of the grams that it holds, which
@@ -29,10 +30,13 @@ from linkmass.sources.tables import read_table
 
 ORDER = 4
 DISCOUNT = 0.75
-PACK_DOCUMENTS = 2048
+PACK_BYTES = 6 << 20
+PIECES_AT_ONCE = 1 << 16
 DOCUMENTS_AT_ONCE = 256
 #: What a document is judged by, with the widths of the cells it is calibrated in.
-MEASURES = {"per_character": 0.02, "worst_word": 0.25, "log_length": 0.5}
+MEASURES = {"per_character": 0.02, "worst_word": 0.05, "log_length": 0.5}
+#: Neutral characters added to each word, so that a short one needs more evidence.
+NEUTRAL = 8
 GRAM = "gram bigint not null, context bigint not null, suffix bigint not null, suffix_context bigint not null"
 
 
@@ -72,13 +76,16 @@ def count_grams(packs: DataFrame, labels: DataFrame) -> DataFrame:
             if doc_id in known:
                 counts[known[doc_id] == 1].update(pieces_of(text.as_py()))
         pieces = list(counts[0].keys() | counts[1].keys())
-        rows, sizes = grams(pieces)
-        _, first, place = np.unique(rows[0], return_index=True, return_inverse=True)
-        sums = [np.bincount(place, np.repeat([c[p] for p in pieces], sizes)).astype(np.int64) for c in counts]
-        return pa.table(
-            [pa.array(x) for x in (*rows[:, first], sums[1], sums[0])],
-            ["gram", "context", "suffix", "suffix_context", "toxic", "ordinary"],
-        )
+        found = np.zeros((6, 0), np.int64)
+        for at in range(0, len(pieces), PIECES_AT_ONCE):
+            some = pieces[at : at + PIECES_AT_ONCE]
+            rows, sizes = grams(some)
+            sums = [np.repeat(np.array([c[p] for p in some]), sizes) for c in reversed(counts)]
+            found = np.concatenate([found, [*rows, *sums]], axis=1)
+            _, first, place = np.unique(found[0], return_index=True, return_inverse=True)
+            sums = [np.bincount(place, c, len(first)).astype(np.int64) for c in found[4:]]
+            found = np.array([*found[:4, first], *sums])
+        return pa.table(list(map(pa.array, found)), ["gram", "context", "suffix", "suffix_context", "toxic", "ordinary"])
 
     return (
         packs.groupBy("pack").cogroup(labels.groupBy("pack"))
@@ -123,17 +130,21 @@ def log_ratios(counted: DataFrame) -> DataFrame:
 
 def measures(pieces: list[str], known: dict[str, float]) -> tuple[float, float, float]:
     """The ``MEASURES`` of a document, from the log-ratios of its pieces."""
-    ratios = [known[p] for p in pieces]
     length = sum(map(len, pieces)) - (ORDER - 1) * len(pieces)
-    return sum(ratios) / max(length, 1), max(ratios, default=0.0), math.log1p(length)
+    worst = max((known[p] / (len(p) - (ORDER - 1) + NEUTRAL) for p in pieces), default=0.0)
+    return sum(known[p] for p in pieces) / max(length, 1), worst, math.log1p(length)
 
 
 def suspicion(packs: DataFrame, ratios: DataFrame) -> DataFrame:
     """(doc_id, *MEASURES) of every document in (pack, doc_id, text)."""
 
     def needed(texts: pa.Table) -> pa.Table:
-        pieces = list(set().union(*(pieces_of(t.as_py()) for t in texts.column("text"))))
-        keys = np.unique(grams(pieces)[0][:2])
+        pieces: set[str] = set()
+        for text in texts.column("text"):
+            pieces.update(pieces_of(text.as_py()))
+        listed, keys = list(pieces), np.zeros(0, np.int64)
+        for at in range(0, len(listed), PIECES_AT_ONCE):
+            keys = np.union1d(keys, grams(listed[at : at + PIECES_AT_ONCE])[0][:2])
         return pa.table({"pack": pa.repeat(texts.column("pack")[0], len(keys)), "key": keys})
 
     def run(texts: pa.Table, found: pa.Table) -> pa.Table:
@@ -204,7 +215,8 @@ def toxicity(documents: DataFrame, labels: DataFrame, folds: int = 5) -> DataFra
     scratch = Scratch(documents.sparkSession, "toxicity")
     fold = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
     known = labels.where("toxic IS NOT NULL").select("doc_id", "toxic").withColumn("fold", fold)
-    pack = F.pmod(F.xxhash64("doc_id"), F.lit(documents.count() // PACK_DOCUMENTS + 1)).alias("pack")
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    pack = F.pmod(F.xxhash64("doc_id"), F.lit(int(size) // PACK_BYTES + 1)).alias("pack")
     packs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").select(pack, "doc_id", "text")
     learned = known.where("fold > 1").select(F.col("doc_id").cast("bigint").alias("doc_id"), "toxic")
     scores = scratch.store(suspicion(packs, log_ratios(count_grams(packs, learned.select(pack, "doc_id", "toxic")))))

@@ -1,7 +1,11 @@
+import math
 import random
 import zlib
+from collections import Counter
 
-from linkmass.llm.toxicity import GRAM, document_toxicity, log_ratios, toxicity
+import pytest
+
+from linkmass.llm.toxicity import DISCOUNT, GRAM, count_grams, document_toxicity, log_ratios, suspicion, toxicity
 
 DOCS, LABELS = "doc_id bigint, text string, lang string, toxic string", "doc_id bigint, toxic int, text string"
 
@@ -51,6 +55,37 @@ def test_grams_with_like_hashes_keep_their_own_ratios(spark):
     assert ratios[5] > 0 > ratios[5 + (1 << 40)]
 
 
+def test_model_equals_a_plain_kneser_ney_version(spark):
+    rng = random.Random(8)
+    text = lambda: " ".join("".join(rng.choices("abcé", k=rng.randrange(1, 6))) for _ in range(rng.randrange(1, 12)))
+    docs = {i: text() for i in range(40)}
+    kind = {i: i % 2 for i in range(30)}  # the others have no label
+
+    def grams(text):
+        line = "  " + " ".join(text.split()) + " "
+        line = " " + line  # a document begins after white space
+        return [line[i - 3 : i + 1] for i in range(3, len(line))]
+
+    seen = {k: Counter(g for i, t in docs.items() if kind.get(i) == k for g in grams(t)) for k in (0, 1)}
+    kinds = set(seen[0]) | set(seen[1])
+
+    def likelihood(gram, k):
+        after = {g: n for g, n in seen[k].items() if g[:3] == gram[:3]}
+        weight = DISCOUNT * len(after) / sum(after.values()) if after else 1.0
+        shared = sum(g[1:] == gram[1:] for g in kinds) / max(1, sum(g[1:3] == gram[1:3] for g in kinds))
+        return max(seen[k][gram] - DISCOUNT, 0) / max(sum(after.values()), 1) + weight * shared, weight
+
+    def ratio(gram):
+        (toxic, w1), (ordinary, w0) = likelihood(gram, 1), likelihood(gram, 0)
+        return math.log(toxic / ordinary) if gram in kinds else math.log(w1 / w0)
+
+    packs = spark.createDataFrame([(i % 3, i, t) for i, t in docs.items()], "pack bigint, doc_id bigint, text string")
+    labels = spark.createDataFrame([(i % 3, i, k) for i, k in kind.items()], "pack bigint, doc_id bigint, toxic int")
+    found = {r["doc_id"]: r["per_character"] for r in suspicion(packs, log_ratios(count_grams(packs, labels))).collect()}
+    for i, t in docs.items():
+        assert found[i] == pytest.approx(sum(map(ratio, grams(t))) / len(grams(t)), abs=1e-5), t
+
+
 def test_without_labels_or_documents(spark):
     docs = spark.createDataFrame([(1, "a b", "x", None), (2, None, None, None)], DOCS)
     none = spark.createDataFrame([(1, None, None)], LABELS)
