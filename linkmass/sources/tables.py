@@ -17,6 +17,7 @@ LINK_LINES = "link_lines"
 ADJACENCY_LINES = "adjacency_lines"
 AMOUNT_LINES = "amount_lines"
 EXPORT_LINES = "export_lines"
+SITE_LINES = "site_lines"
 FILE_LISTING = "file_listing"
 
 
