@@ -70,6 +70,8 @@ def with_running_sum(
     ranged = _pinned(
         df.repartitionByRange(partitions, key).withColumn("_range", F.spark_partition_id())
     )
+    # Ranges of the range number: each task gets one range, none gets several.
+    placed = ranged.repartitionByRange(partitions, "_range")
     local = Window.partitionBy("_range").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
     totals = ranged.groupBy("_range").agg(F.sum(value).alias("_t"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -82,7 +84,7 @@ def with_running_sum(
     # place; adding in 37 digits keeps every place of a running total.
     addend = f"decimal(37,{kind.scale})" if isinstance(kind, DecimalType) else value_type
     return (
-        ranged.withColumn("_local", F.sum(value).over(local))
+        placed.withColumn("_local", F.sum(value).over(local))
         .join(F.broadcast(offsets), "_range")
         .withColumn(
             name,

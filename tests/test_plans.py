@@ -1,6 +1,8 @@
 """Plan shape: pruned and filtered scans, no Python on the scoring path,
 hubs joined by broadcast, and no single-partition window over all nodes."""
 
+import re
+
 import pytest
 
 from support import spark_rows
@@ -52,6 +54,8 @@ def test_running_total_windows_are_per_range(spark, small_dir):
     plan = executed(df)
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert any("_range" in line for line in windows)
+    below = re.search(r"Window \[[^\n]*_range.*?Exchange (\w+)\((\w+)", plan, re.DOTALL)
+    assert below.groups() == ("rangepartitioning", "_range")
 
 
 def test_copies_are_collapsed_before_the_exchange(spark):
