@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linkmass.llm.byte_bpe import load_ranks, tokenize
 from linkmass.llm.exact_dedup import exact_duplicates
-from linkmass.llm.mixing import mixed_documents
+from linkmass.llm.mixing import PLACE, mixed_documents
 from linkmass.llm.simhash import near_duplicates
 from linkmass.llm.toxicity import toxicity
 from linkmass.sources.scratch import Scratch
@@ -43,8 +43,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """(doc_id, ids, n_tokens) of each slice, ids as packed 32-bit integers."""
-    tokens = tokenize(docs, load_ranks())
+    """(doc_id, ids, n_tokens) of each slice, ids as packed 32-bit integers, with its
+    place in the mix (shard, slot, offset)."""
+    tokens = tokenize(docs, load_ranks(), keep=[c for c in PLACE if c in docs.columns])
     return tokens.withColumn("n_tokens", (F.length("ids") / 4).cast("bigint"))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -154,37 +154,39 @@ def load_ranks(folder: str | None = None, name: str = RANK_FILE) -> bytes:
         return file.read()
 
 
-def tokenize(documents: DataFrame, rank_file: bytes, decoded: bool = False) -> DataFrame:
-    """(doc_id, ids), and with ``decoded`` the bytes that the ids decode to.
+def tokenize(documents: DataFrame, rank_file: bytes, decoded: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """(doc_id, ids), with ``decoded`` the bytes that the ids decode to, and the columns ``keep``.
 
     ``ids`` holds little-endian unsigned 32-bit integers. Reads the columns doc_id
     and text; a null or empty text has no ids. ``rank_file`` is the content of the
     vocabulary, a file of fixed size, and is sent to every worker once.
     """
     sent = documents.sparkSession.sparkContext.broadcast(rank_file)
-    names = ["doc_id", "ids", "decoded"][: 2 + decoded]
+    made = ["ids", "decoded"][: 1 + decoded]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(sent.value)
         for batch in batches:
             rows, size = [], 0
-            for doc_id, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
+            for place, text in enumerate(batch.column("text")):
                 ids = own.encode(text.as_py() or "")
-                rows.append((doc_id.as_py(), ids, own.decode(ids))[: 2 + decoded])
+                rows.append((place, ids, own.decode(ids)) if decoded else (place, ids))
                 size += 2 * len(ids)
                 if size > BATCH_BYTES:
-                    yield pack(rows)
+                    yield pack(batch, rows)
                     rows, size = [], 0
             if rows:
-                yield pack(rows)
+                yield pack(batch, rows)
 
-    def pack(rows: list[tuple]) -> pa.RecordBatch:
-        kinds = pa.int64(), pa.binary(), pa.binary()
-        columns = zip(zip(*rows, strict=True), kinds, strict=False)
-        return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in columns], names)
+    def pack(batch: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
+        places, *columns = zip(*rows, strict=True)
+        coded = [pa.array(c, pa.binary()) for c in columns]
+        kept = [batch.column(c).take(pa.array(places)) for c in ("doc_id", *keep)]
+        return pa.RecordBatch.from_arrays([kept[0], *coded, *kept[1:]], ["doc_id", *made, *keep])
 
-    schema = "doc_id bigint, ids binary" + ", decoded binary" * decoded
-    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, schema)
+    kinds = [f", `{c}` {documents.schema[c].dataType.simpleString()}" for c in keep]
+    schema = "doc_id bigint, ids binary" + ", decoded binary" * decoded + "".join(kinds)
+    return documents.select(F.col("doc_id").cast("bigint"), "text", *keep).mapInArrow(run, schema)
 
 
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ The output is a row of slots in shards. Each shard draws how many of its slots a
 source fills: the whole part of the expected number is certain, the rest is a
 multinomial draw. A source's slots take its blocks in the order of a
 pseudorandom permutation, again from the start when all are used, so that any
-slot can be filled by an indexed join and a rerun gives the same mix.
+slot can be filled by an indexed join and a rerun gives the same mix. The slots of a
+shard are shuffled among its sources; read by shard, slot and offset, the words stand in
+the order of the mix.
 """
 
 from __future__ import annotations
@@ -20,7 +22,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from linkmass.session import shuffle_partitions
 from linkmass.sources.scratch import Scratch
 from linkmass.sources.tables import read_table
 
@@ -29,8 +33,10 @@ WEIGHTS = (5, 2, 1)
 PASSES = 3
 BLOCK_WORDS = 128
 SHARD_SLOTS = 1 << 13
-RUNS = 1024
+RUN_WORDS = 1 << 20
 SEED = 9
+#: Where a slice stands in the mix: its slot in a shard, and its first word in the slot.
+PLACE = ("shard", "slot", "offset")
 
 
 def source_targets(sizes: Sequence[int], weights: Sequence[int], passes: int = PASSES) -> list[float]:
@@ -67,8 +73,8 @@ def permuted(index: np.ndarray, count: int, key: int) -> np.ndarray:
 
 class Mix(NamedTuple):
     """``documents``: (doc_id, size, source_size, target) for all documents;
-    ``placed``: (shard, slot, doc_id, first_word, words), one row for each slice
-    of a document that a slot holds."""
+    ``placed``: (shard, slot, offset, doc_id, first_word, words), one row for each
+    slice of a document that a slot holds."""
 
     documents: DataFrame
     placed: DataFrame
@@ -113,37 +119,46 @@ def mix_sources(
     )
     known = sized.join(F.broadcast(mix), sized["source"].eqNullSafe(mix["source"])).drop("source")
 
+    def room_of(shard: int) -> int:
+        return min(shard_slots, slots - shard * shard_slots)
+
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for shard in batch["id"]:
-                room = min(shard_slots, slots - shard * shard_slots)
+                room = room_of(shard)
                 sure = np.floor(shares * room + 1e-9)
                 rest = np.maximum(shares * room - sure, 0)
                 drawn = sure.astype(np.int64)
                 if (missing := room - drawn.sum()) > 0:
                     drawn += np.random.default_rng([seed, shard]).multinomial(missing, rest / rest.sum())
                 some = np.flatnonzero(drawn)
-                yield pd.DataFrame({"shard": shard, "place": some, "drawn": drawn[some]})
+                first = np.cumsum(drawn) - drawn
+                yield pd.DataFrame({"shard": shard, "place": some, "first": first[some], "drawn": drawn[some]})
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for shard, place, drawn, before in batch.itertuples(index=False):
+            for shard, place, first, drawn, before in batch.itertuples(index=False):
                 turns = np.arange(before, min(before + drawn, passes * blocks[place]))
                 block = permuted(turns % blocks[place], blocks[place], seed + int(place))
-                yield pd.DataFrame({"shard": shard, "place": place, "turn": turns, "block": block})
+                slot = permuted(first + np.arange(len(turns)), room_of(shard), seed + shard)
+                yield pd.DataFrame({"shard": shard, "slot": slot, "place": place, "block": block})
 
-    shards = spark.range(-(-slots // shard_slots)).mapInPandas(draw, "shard bigint, place int, drawn bigint")
+    count = -(-slots // shard_slots)
+    shards = spark.range(count).mapInPandas(draw, "shard bigint, place int, first bigint, drawn bigint")
     earlier = Window.partitionBy("place").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    filled = shards.withColumn("before", F.coalesce(F.sum("drawn").over(earlier), F.lit(0))).mapInPandas(
-        fill, "shard bigint, place int, turn bigint, block bigint"
+    # The window brings a source's shards together; their slots are made apart again.
+    filled = (
+        shards.withColumn("before", F.coalesce(F.sum("drawn").over(earlier), F.lit(0)))
+        .repartition(max(1, min(count, shuffle_partitions(spark))), "shard")
+        .mapInPandas(fill, "shard bigint, slot bigint, place int, block bigint")
     )
     # Runs cut a source into sorted stretches, so that no task orders a whole one.
-    run = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(RUNS)).alias("run")
+    run = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(sum(sizes) // RUN_WORDS + 1)).alias("run")
     texts = known.where("size > 0").select("doc_id", "place", "size", run)
     totals = texts.groupBy("place", "run").agg(F.sum("size").alias("total"))
     ahead = Window.partitionBy("place").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select("place", "run", F.coalesce(F.sum("total").over(ahead), F.lit(0)).alias("ahead"))
-    within = Window.partitionBy("place", "run").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("place", "run").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     begin = F.col("ahead") + F.col("_to") - F.col("size")
     ends = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
     first = F.greatest("start", F.col("block") * block_words)
@@ -161,42 +176,48 @@ def mix_sources(
             ),
         )
         .select(
-            "place", "block", "doc_id",
+            "place", "block", "doc_id", (first - F.col("block") * block_words).alias("offset"),
             (first - F.col("start")).alias("first_word"), (ends - first).alias("words"),
         )
     )
     # The planner takes the drawn slots for a few rows and would broadcast them.
     placed = filled.hint("merge").join(slices, ["place", "block"]).select(
-        "shard", F.struct("place", "turn").alias("slot"), "doc_id", "first_word", "words"
+        *PLACE, "doc_id", "first_word", "words"
     )
     return Mix(known.select("doc_id", "size", "source_size", "target"), placed)
 
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
-    """The mix itself, in the columns of ``documents``: a row for each slice of a
-    document that a slot holds, with the slice as ``text`` and its length as
-    ``n_chars``. Slices of one document put together in order give its text."""
+    """The mix itself, in the columns of ``documents`` and those of ``PLACE``, which
+    replace any of the same names: a row for each slice of a document that a slot holds,
+    with the slice as ``text`` and, if there is such a column, its length as ``n_chars``.
+    Slices of one document put together in order give its text."""
     placed = mix_sources(documents, **options).placed
-    slices = placed.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "words")).alias("_slices"))
-    columns = documents.columns
-    place = columns.index("text")
+    slices = placed.groupBy(F.col("doc_id").alias("_id")).agg(
+        F.collect_list(F.struct("first_word", "words", *PLACE)).alias("_slices")
+    )
+    columns = [c for c in documents.columns if c.lower() not in PLACE]
+    fields = documents.select(*columns).schema.fields
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                text = batch.column("text")[row].as_py()
+            whole = dict(zip(columns, batch.column("_doc").flatten(), strict=True))
+            for row, found in enumerate(batch.column("_slices")):
+                text, found = whole["text"][row].as_py(), found.as_py()
                 at = [m.start() for m in re.finditer(WORD, text)]
                 at = [0, *at[1:], len(text)]
-                parts = [
-                    text[at[s["first_word"]] : at[s["first_word"] + s["words"]]]
-                    for s in batch.column("_slices")[row].as_py()
-                ]
+                parts = [text[at[s["first_word"]] : at[s["first_word"] + s["words"]]] for s in found]
                 index = pa.array([row] * len(parts))
-                rest = [batch.column(c).take(index) for c in columns]
-                rest[place] = pa.array(parts, batch.schema.field("text").type)
-                yield pa.RecordBatch.from_arrays(rest, columns)
-
-    cut_up = documents.join(slices, "doc_id").select(*columns, "_slices").mapInArrow(cut, documents.schema)
+                made = {c: pa.array([s[c] for s in found], pa.int64()) for c in PLACE}
+                made["text"] = pa.array(parts, whole["text"].type)
+                rest = {c: whole[c].take(index) for c in columns if c != "text"}
+                yield pa.RecordBatch.from_pydict({c: (rest | made)[c] for c in (*columns, *PLACE)})
+
+    packed = documents.select(F.col("doc_id").alias("_id"), F.struct(*columns).alias("_doc"))
+    schema = StructType([*fields, *[StructField(c, LongType()) for c in PLACE]])
+    cut_up = packed.join(slices, "_id").select("_doc", "_slices").mapInArrow(cut, schema)
+    if "n_chars" not in columns:
+        return cut_up
     return cut_up.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType))
 
 

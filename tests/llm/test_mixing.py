@@ -53,4 +53,25 @@ def test_slices_put_together_give_the_texts(spark):
         assert r["text"] in texts[r["doc_id"]] and r["n_chars"] == len(r["text"])
         words[r["doc_id"]] += len(re.findall(r"[^\x20\x09-\x0D]+", r["text"]))
     assert words == taken
-    assert source_mix is not None and mixed_documents(df.limit(0)).collect() == []
+    # Each slot is filled from its first word on, without gaps.
+    slots = defaultdict(list)
+    for r in found:
+        slots[r["shard"], r["slot"]].append((r["offset"], len(r["text"].split())))
+    for parts in slots.values():
+        ends = [0]
+        for offset, size in sorted(parts):
+            assert offset == ends[-1]
+            ends.append(offset + size)
+        assert ends[-1] <= 5
+    assert mixed_documents(df.limit(0)).collect() == []
+
+
+def test_many_shards_and_clashing_columns(spark):
+    schema = "doc_id bigint, text string, source string, slot string, _slices int, _doc int"
+    rows = [(i, "w " * (i + 1), "ab"[i % 2], "x", i, None) for i in range(40)]
+    df = spark.createDataFrame(rows, schema)
+    found = mixed_documents(df, block_words=4, shard_slots=16)
+    assert found.columns == ["doc_id", "text", "source", "_slices", "_doc", "shard", "slot", "offset"]
+    found = found.collect()
+    assert all(r["_slices"] == r["doc_id"] and r["slot"] < 16 for r in found) and len({r["shard"] for r in found}) > 5
+    assert len({(r["shard"], r["slot"], r["offset"]) for r in found}) == len(found)

@@ -11,5 +11,6 @@ def test_stages_keep_columns_and_take_effect(spark, odd_dir):
     assert kept == sorted(kept, reverse=True) and kept[0] > kept[1] > kept[2]
     left = {r[0] for r in docs.select("doc_id").collect()}
     tokens = corpus_pipeline.run(spark, odd_dir)
-    assert tokens.columns == ["doc_id", "ids", "n_tokens"]
+    assert set(tokens.columns) == {"doc_id", "ids", "n_tokens", "shard", "slot", "offset"}
+    assert tokens.count() == tokens.select("shard", "slot", "offset").distinct().count()
     assert {r[0] for r in tokens.select("doc_id").distinct().collect()} <= left
