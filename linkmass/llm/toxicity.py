@@ -18,21 +18,24 @@ task, however many grams the documents have.
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from linkmass.sources.scratch import Scratch
 from linkmass.sources.tables import read_table
 
 ORDER = 4
+LEAD = ORDER - 1
 DISCOUNT = 0.75
 PACK_BYTES = 6 << 20
-PIECES_AT_ONCE = 1 << 16
-DOCUMENTS_AT_ONCE = 256
+CHARACTERS = 1 << 20
 #: What a document is judged by, with the widths of the cells it is calibrated in.
 MEASURES = {"per_character": 0.02, "worst_word": 0.05, "log_length": 0.5}
 #: Neutral characters added to each word, so that a short one needs more evidence.
@@ -40,51 +43,95 @@ NEUTRAL = 8
 GRAM = "gram bigint not null, context bigint not null, suffix bigint not null, suffix_context bigint not null"
 
 
-def pieces_of(text: str | None) -> list[str]:
-    """The words of a text in order, each with the space after it and the
-    ``ORDER - 1`` characters before it."""
+def plain_line(text: str | None) -> str:
+    """The words of a text in lower case, a space after each and ``ORDER - 1`` spaces
+    before the first. Without words, nothing."""
     words = (text or "").lower().split()
-    start = " " * (ORDER - 2)
-    return [f"{(start + before)[2 - ORDER:]} {word} " for before, word in zip(["", *words], words)]
-
-
-def grams(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes for each character of the pieces' words, and the number of characters
-    of each word, the space after it included. Rows: the character with the
-    ``ORDER - 1`` before it, the same without the last, and both without the first."""
-    chars = np.frombuffer("".join(pieces).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
-    hashes = [np.ones(len(chars), np.uint64)]
-    for _ in range(ORDER):
-        before = np.concatenate([hashes[0][:1], hashes[-1][:-1]])
-        mixed = (before + chars + np.uint64(7)) * np.uint64(0x9E3779B97F4A7C15)
-        hashes.append(mixed ^ mixed >> np.uint64(31))
-    at = np.arange(len(chars))
-    at = at[at - np.repeat(np.cumsum(lengths) - lengths, lengths) >= ORDER - 1]
-    rows = [hashes[ORDER][at], hashes[ORDER - 1][at - 1], hashes[ORDER - 1][at], hashes[ORDER - 2][at - 1]]
-    return np.array(rows).view(np.int64), lengths - (ORDER - 1)
+    return " " * LEAD + " ".join(words) + " " if words else ""
+
+
+def pack_number(packs: int) -> Column:
+    return F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), F.lit(packs)).alias("pack")
+
+
+def pack_lines(documents: DataFrame, packs: int) -> DataFrame:
+    """(pack, doc_id, size, line) of (doc_id, text): plain lines, compressed because
+    all of them are shuffled, and their numbers of characters."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressor = ZstdCompressor(level=1)
+        for batch in batches:
+            sizes, lines = [], []
+            for text in batch.column("text"):
+                line = plain_line(text.as_py())
+                sizes.append(len(line))
+                lines.append(compressor.compress(line.encode()))
+            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(lines, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "line"])
+
+    lines = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
+        run, "doc_id bigint, size bigint, line binary"
+    )
+    return lines.select(pack_number(packs), "*")
+
+
+def some_lines(table: pa.Table) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Rows of a pack without empty lines, about ``CHARACTERS`` at a time: which rows,
+    their characters in one array, and where each line begins there."""
+    sizes = table.column("size").to_numpy()
+    ends = np.cumsum(sizes)
+    cuts = [0, *(np.flatnonzero(np.diff(ends // CHARACTERS)) + 1).tolist(), len(sizes)]
+    restore = ZstdDecompressor().decompress
+    for first, last in pairwise(cuts):
+        if first < last:
+            lines = b"".join(restore(line.as_py()) for line in table.column("line").slice(first, last - first))
+            chars = np.frombuffer(lines.decode().encode("utf-32-le"), np.uint32)
+            yield slice(first, last), chars, ends[first:last] - sizes[first:last] - (ends[first] - sizes[first])
+
+
+def grams(chars: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Hashes for all characters but the first ``ORDER - 1``, some at a time, with
+    their places. Rows: the character with the ``ORDER - 1`` before it, the same
+    without the last, and both without the first."""
+    for at in range(LEAD, len(chars), CHARACTERS):
+        some = chars[at - LEAD : at + CHARACTERS].astype(np.uint64) + np.uint64(7)
+        hashes = [np.ones(len(some), np.uint64)]
+        for _ in range(ORDER):
+            mixed = some + np.append(hashes[0][:1], hashes[-1][:-1])
+            mixed *= np.uint64(0x9E3779B97F4A7C15)
+            mixed ^= mixed >> np.uint64(31)
+            hashes.append(mixed)
+        rows = hashes[ORDER][LEAD:], hashes[ORDER - 1][LEAD - 1 : -1], hashes[ORDER - 1][LEAD:], hashes[ORDER - 2][LEAD - 1 : -1]
+        yield slice(at, at + len(rows[0])), np.array(rows).view(np.int64)
+
+
+def leads(starts: np.ndarray) -> np.ndarray:
+    """Places of the spaces before the first words of lines."""
+    return (starts[:, None] + np.arange(LEAD)).ravel()
 
 
 def count_grams(packs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Gram hashes with their counts in toxic and in ordinary documents, from
-    (pack, doc_id, text) and (pack, doc_id, toxic). Pieces are counted first."""
+    """Gram hashes with their counts in toxic and in ordinary documents, from packed
+    lines and (pack, doc_id, toxic)."""
 
-    def run(texts: pa.Table, judged: pa.Table) -> pa.Table:
-        counts = Counter(), Counter()
+    def run(lines: pa.Table, judged: pa.Table) -> pa.Table:
         known = dict(zip(judged.column("doc_id").to_pylist(), judged.column("toxic").to_pylist(), strict=True))
-        for doc_id, text in zip(texts.column("doc_id").to_pylist(), texts.column("text"), strict=True):
-            if doc_id in known:
-                counts[known[doc_id] == 1].update(pieces_of(text.as_py()))
-        pieces = list(counts[0].keys() | counts[1].keys())
+        lines = lines.filter(pa.array([d in known for d in lines.column("doc_id").to_pylist()], pa.bool_()))
+        lines = lines.filter(pc.field("size") > 0)
+        toxic = np.array([known[d] == 1 for d in lines.column("doc_id").to_pylist()], bool)
         found = np.zeros((6, 0), np.int64)
-        for at in range(0, len(pieces), PIECES_AT_ONCE):
-            some = pieces[at : at + PIECES_AT_ONCE]
-            rows, sizes = grams(some)
-            sums = [np.repeat(np.array([c[p] for p in some]), sizes) for c in reversed(counts)]
-            found = np.concatenate([found, [*rows, *sums]], axis=1)
-            _, first, place = np.unique(found[0], return_index=True, return_inverse=True)
-            sums = [np.bincount(place, c, len(first)).astype(np.int64) for c in found[4:]]
-            found = np.array([*found[:4, first], *sums])
+        for rows, chars, starts in some_lines(lines):
+            counts = np.zeros((2, len(chars)), np.int64)
+            counts[0] = np.repeat(toxic[rows], np.diff(starts, append=len(chars)))
+            counts[1] = 1 - counts[0]
+            counts[:, leads(starts)] = 0
+            for places, hashes in grams(chars):
+                counted = counts[:, places].any(axis=0)
+                new = np.concatenate([hashes, counts[:, places]])[:, counted]
+                found = np.concatenate([found, new], axis=1)
+                _, first, place = np.unique(found[0], return_index=True, return_inverse=True)
+                sums = [np.bincount(place, c, len(first)).astype(np.int64) for c in found[4:]]
+                found = np.array([*found[:4, first], *sums])
         return pa.table(list(map(pa.array, found)), ["gram", "context", "suffix", "suffix_context", "toxic", "ordinary"])
 
     return (
@@ -108,11 +155,11 @@ def log_ratios(counted: DataFrame) -> DataFrame:
     wholes = counted.groupBy("suffix_context").agg(kinds.alias("continued"))
     shared = F.col("continues") / F.col("continued")
 
-    def weight(kind: str) -> F.Column:
+    def weight(kind: str) -> Column:
         seen = F.col(f"all_{kind}") > 0
         return F.when(seen, DISCOUNT * F.col(f"kinds_{kind}") / F.col(f"all_{kind}")).otherwise(1.0)
 
-    def likelihood(kind: str) -> F.Column:
+    def likelihood(kind: str) -> Column:
         own = F.greatest(F.col(kind) - DISCOUNT, F.lit(0.0)) / F.greatest(F.col(f"all_{kind}"), F.lit(1))
         return own + weight(kind) * shared
 
@@ -128,49 +175,48 @@ def log_ratios(counted: DataFrame) -> DataFrame:
     )
 
 
-def measures(pieces: list[str], known: dict[str, float]) -> tuple[float, float, float]:
-    """The ``MEASURES`` of a document, from the log-ratios of its pieces."""
-    length = sum(map(len, pieces)) - (ORDER - 1) * len(pieces)
-    worst = max((known[p] / (len(p) - (ORDER - 1) + NEUTRAL) for p in pieces), default=0.0)
-    return sum(known[p] for p in pieces) / max(length, 1), worst, math.log1p(length)
+def measures(chars: np.ndarray, starts: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    """The ``MEASURES`` of lines, from the log-ratios of their characters."""
+    words = np.flatnonzero(np.append(True, chars[:-1] == ord(" ")))
+    each = np.add.reduceat(ratios, words) / (np.diff(words, append=len(chars)) + NEUTRAL)
+    each[np.searchsorted(words, leads(starts))] = -np.inf
+    worst = np.maximum.reduceat(each, np.searchsorted(words, starts))
+    lengths = np.diff(starts, append=len(chars)) - LEAD
+    return np.array([np.add.reduceat(ratios, starts) / lengths, worst, np.log1p(lengths)])
 
 
 def suspicion(packs: DataFrame, ratios: DataFrame) -> DataFrame:
-    """(doc_id, *MEASURES) of every document in (pack, doc_id, text)."""
-
-    def needed(texts: pa.Table) -> pa.Table:
-        pieces: set[str] = set()
-        for text in texts.column("text"):
-            pieces.update(pieces_of(text.as_py()))
-        listed, keys = list(pieces), np.zeros(0, np.int64)
-        for at in range(0, len(listed), PIECES_AT_ONCE):
-            keys = np.union1d(keys, grams(listed[at : at + PIECES_AT_ONCE])[0][:2])
-        return pa.table({"pack": pa.repeat(texts.column("pack")[0], len(keys)), "key": keys})
-
-    def run(texts: pa.Table, found: pa.Table) -> pa.Table:
+    """(doc_id, *MEASURES) of every document in packed lines."""
+
+    def needed(lines: pa.Table) -> pa.Table:
+        keys = np.zeros(0, np.int64)
+        for _, chars, _ in some_lines(lines.filter(pc.field("size") > 0)):
+            for _, hashes in grams(chars):
+                keys = np.unique(np.concatenate([keys, *hashes[:2]]))
+        return pa.table({"pack": pa.repeat(lines.column("pack")[0], len(keys)), "key": keys})
+
+    def run(lines: pa.Table, found: pa.Table) -> pa.Table:
         order = np.argsort(found.column("key").to_numpy())
         # The last row stands for what no labelled document holds.
         keys = np.append(found.column("key").to_numpy()[order], 0)
-        ratios = np.append(found.column("ratio").to_numpy()[order], 0).astype(np.float64)
+        values = np.append(found.column("ratio").to_numpy()[order], 0).astype(np.float64)
 
-        def places(wanted: np.ndarray) -> np.ndarray:
+        def look_up(wanted: np.ndarray) -> np.ndarray:
             at = np.searchsorted(keys[:-1], wanted)
             return np.where(keys[at] == wanted, at, len(order))
 
-        known: dict[str, float] = {}
-        rows = []
-        for at in range(0, texts.num_rows, DOCUMENTS_AT_ONCE):
-            split = [pieces_of(t.as_py()) for t in texts.column("text").slice(at, DOCUMENTS_AT_ONCE)]
-            if new := list(set().union(*split) - known.keys()):
-                wanted, sizes = grams(new)
-                place = places(wanted[0])
+        worded = np.flatnonzero(lines.column("size").to_numpy() > 0)
+        columns = np.zeros((len(MEASURES), lines.num_rows))
+        for rows, chars, starts in some_lines(lines.take(worded)):
+            own = np.zeros(len(chars))
+            for places, (gram, context, _, _) in grams(chars):
+                place = look_up(gram)
                 unseen = np.flatnonzero(place == len(order))
-                place[unseen] = places(wanted[1, unseen])
-                sums = np.add.reduceat(ratios[place], np.cumsum(sizes) - sizes)
-                known.update(zip(new, sums.tolist(), strict=True))
-            rows += [measures(pieces, known) for pieces in split]
-        columns = np.array(rows).reshape(-1, len(MEASURES)).T
-        return pa.table([texts.column("doc_id"), *map(pa.array, columns)], ["doc_id", *MEASURES])
+                place[unseen] = look_up(context[unseen])
+                own[places] = values[place]
+            own[leads(starts)] = 0
+            columns[:, worded[rows]] = measures(chars, starts, own)
+        return pa.table([lines.column("doc_id"), *map(pa.array, columns)], ["doc_id", *MEASURES])
 
     found = packs.groupBy("pack").applyInArrow(needed, "pack bigint, key bigint").join(ratios.hint("merge"), "key")
     return packs.groupBy("pack").cogroup(found.select("pack", "key", "ratio").groupBy("pack")).applyInArrow(
@@ -216,10 +262,10 @@ def toxicity(documents: DataFrame, labels: DataFrame, folds: int = 5) -> DataFra
     fold = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
     known = labels.where("toxic IS NOT NULL").select("doc_id", "toxic").withColumn("fold", fold)
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    pack = F.pmod(F.xxhash64("doc_id"), F.lit(int(size) // PACK_BYTES + 1)).alias("pack")
-    packs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").select(pack, "doc_id", "text")
+    number = int(size) // PACK_BYTES + 1
+    packs = pack_lines(documents, number)
     learned = known.where("fold > 1").select(F.col("doc_id").cast("bigint").alias("doc_id"), "toxic")
-    scores = scratch.store(suspicion(packs, log_ratios(count_grams(packs, learned.select(pack, "doc_id", "toxic")))))
+    scores = scratch.store(suspicion(packs, log_ratios(count_grams(packs, learned.select(pack_number(number), "*")))))
     cells = (
         scores.join(known.where("fold = 1"), "doc_id")
         .groupBy(*[(F.round(F.col(m) / width) * width).alias(m) for m, width in MEASURES.items()])

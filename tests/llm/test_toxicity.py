@@ -5,7 +5,17 @@ from collections import Counter
 
 import pytest
 
-from linkmass.llm.toxicity import DISCOUNT, GRAM, count_grams, document_toxicity, log_ratios, suspicion, toxicity
+from linkmass.llm.toxicity import (
+    DISCOUNT,
+    GRAM,
+    count_grams,
+    document_toxicity,
+    log_ratios,
+    pack_lines,
+    pack_number,
+    suspicion,
+    toxicity,
+)
 
 DOCS, LABELS = "doc_id bigint, text string, lang string, toxic string", "doc_id bigint, toxic int, text string"
 
@@ -79,8 +89,8 @@ def test_model_equals_a_plain_kneser_ney_version(spark):
         (toxic, w1), (ordinary, w0) = likelihood(gram, 1), likelihood(gram, 0)
         return math.log(toxic / ordinary) if gram in kinds else math.log(w1 / w0)
 
-    packs = spark.createDataFrame([(i % 3, i, t) for i, t in docs.items()], "pack bigint, doc_id bigint, text string")
-    labels = spark.createDataFrame([(i % 3, i, k) for i, k in kind.items()], "pack bigint, doc_id bigint, toxic int")
+    packs = pack_lines(spark.createDataFrame(list(docs.items()), "doc_id bigint, text string"), 3)
+    labels = spark.createDataFrame(list(kind.items()), "doc_id bigint, toxic int").select(pack_number(3), "*")
     found = {r["doc_id"]: r["per_character"] for r in suspicion(packs, log_ratios(count_grams(packs, labels))).collect()}
     for i, t in docs.items():
         assert found[i] == pytest.approx(sum(map(ratio, grams(t))) / len(grams(t)), abs=1e-5), t
