@@ -13,8 +13,7 @@ from linkmass.functions.exact import base_units, units_to_score
 from linkmass.functions.text import parse_amount, score_text
 from linkmass.operators import adjacency as adj_ops
 from linkmass.operators import ordering, scoring
-from linkmass.operators.edges import clean_edges, edge_ends
-from linkmass.operators.iterative import edge_multiplicities
+from linkmass.operators.edges import clean_edges, edge_ends, edge_multiplicities
 from linkmass.plans.graph import graph_edges, link_lines
 from linkmass.session import fresh_dir, shuffle_partitions
 from linkmass.sources import text as text_io
