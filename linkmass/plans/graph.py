@@ -26,7 +26,7 @@ from linkmass.operators.hand_off import hand_off_score_units
 from linkmass.session import fresh_dir, shuffle_partitions
 from linkmass.sources import text as text_io
 from linkmass.sources.scratch import Scratch
-from linkmass.sources.tables import EXPORT_LINES, LINK_LINES, load_lines
+from linkmass.sources.tables import EXPORT_LINES, LINK_LINES, delivered_lines, load_lines
 
 TOP = 100
 
@@ -282,7 +282,7 @@ def hub_authority_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(node, component, nodes): the piece of the crawl each node lies in, over the
     link files and those that other systems exported; named by its smallest id."""
-    lines = link_lines(spark, tables_dir).unionByName(load_lines(spark, tables_dir, EXPORT_LINES))
+    lines = delivered_lines(spark, tables_dir, LINK_LINES, EXPORT_LINES)
     found = Scratch(spark, "link-components").store(connected_components(edge_ops.clean_edges(lines)))
     sizes = found.groupBy("component").agg(F.count("*").alias("nodes"))
     # The struct key makes Spark shuffle the sizes anew, so that it can split the

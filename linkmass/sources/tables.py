@@ -42,6 +42,15 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.select("file", "pos", "value").distinct()
 
 
+def delivered_lines(spark: SparkSession, tables_dir: str, *names: str) -> DataFrame:
+    """(value) of the data lines of one or more line tables, as often as they were
+    delivered: for jobs in which a repeated line changes nothing."""
+    lines = read_table(spark, tables_dir, names[0]).select("file", "value")
+    for name in names[1:]:
+        lines = lines.unionByName(read_table(spark, tables_dir, name).select("file", "value"))
+    return lines.where(~is_hidden_path(F.col("file"))).select("value")
+
+
 def visible_lines(lines: DataFrame) -> DataFrame:
     """Lines of data files, each (file, pos) once; hidden files are filtered
     in the scan, before any shuffle."""

@@ -1,5 +1,8 @@
 import random
 
+import pyarrow as pa
+
+from linkmass.operators import components
 from linkmass.operators.components import connected_components
 
 
@@ -42,6 +45,31 @@ def test_text_ids_empty_input_and_null_ends(spark):
     assert found(spark, []) == {}
 
 
+def test_only_links_between_groups_reach_the_star_passes(spark, monkeypatch):
+    passed, by_stars = [], components._star_components
+
+    def counted(ends):
+        passed.append(ends.count())
+        return by_stars(ends)
+
+    monkeypatch.setattr(components, "_star_components", counted)
+    rng = random.Random(3)
+    edges = [(rng.randrange(60), rng.randrange(60)) for _ in range(4000)]
+    df = spark.createDataFrame(edges, "src bigint, dst bigint").repartition(4)
+    assert {r["node"]: r["component"] for r in connected_components(df).collect()} == brute(edges)
+    assert passed[0] <= 3 * 60
+
+
+def test_a_task_with_more_nodes_than_it_keeps_forms_several_groups():
+    rng = random.Random(8)
+    edges = [(f"{rng.randrange(90)}", f"{rng.randrange(90)}é") for _ in range(120)]
+    batches = [pa.RecordBatch.from_pylist([{"src": a, "dst": b} for a, b in edges[i : i + 7]]) for i in range(0, 120, 7)]
+    for most_rows in (1, 10, 1000):
+        found = [tuple(row.values()) for b in components._grouping_function(most_rows)(iter(batches)) for row in b.to_pylist()]
+        assert brute(found) == brute(edges)
+        assert all(group <= node for node, group in found)
+
+
 def test_crawl_pieces_match_a_brute_force_walk(spark, odd_dir):
     from collections import Counter
 
