@@ -3,7 +3,8 @@
 Each task joins the edges that it reads into groups, named by their smallest node, so
 that a node is shuffled once for every task that met it and not once for every edge.
 Groups that have a node in common are then linked. That leaves a graph of groups, mostly
-a small one, whose components are found by alternating star contraction.
+a small one. A single task joins them if the links between them are few; the components
+of more are found by alternating star contraction.
 
 Each pass of that replaces a node's links by links to its smallest neighbour, first on
 both sides of the links (large star), then on the smaller side (small star),
@@ -24,6 +25,11 @@ from pyspark.sql.types import IntegralType, StringType
 from linkmass.sources.scratch import Scratch
 
 
+# So many links between groups, and bytes in their ids, are joined by a single task.
+TASK_LINKS = 500_000
+TASK_BYTES = 32 << 20
+
+
 def _grouping_function(most_rows: int = 1_000_000, most_bytes: int = 64 << 20):
     """The per-partition step of :func:`connected_components`, built as a closure so that
     it is shipped to Python workers by value and needs no import of this package there."""
@@ -79,7 +85,13 @@ def _with_lowest(links: DataFrame) -> DataFrame:
     return links.withColumn("_key", F.struct("node")).join(lowest, "_key").drop("_key")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def _grouped(ends: DataFrame) -> DataFrame:
+    """(node, group) of what each task joins; a node has a row for every task that met it."""
+    kind = ends.schema["src"].dataType.simpleString()
+    return ends.mapInArrow(_grouping_function(), f"node {kind}, `group` {kind}")
+
+
+def connected_components(edges: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """(node, component) for both ends of every (src, dst) edge.
 
     ``component`` is the smallest node that a chain of edges reaches, whatever
@@ -92,12 +104,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     if kind != other or not isinstance(kind, (StringType, IntegralType)):
         return _star_components(ends)
     scratch = Scratch(edges.sparkSession, "groups")
-    name = kind.simpleString()
-    met = ends.mapInArrow(_grouping_function(), f"node {name}, `group` {name}")
-    groups = scratch.store(met.groupBy("node").agg(F.sort_array(F.collect_set("group")).alias("groups")))
+    groups = scratch.store(_grouped(ends).groupBy("node").agg(F.sort_array(F.collect_set("group")).alias("groups")))
     first = F.col("groups")[0]
     shared = groups.where(F.size("groups") > 1).select(first.alias("src"), F.explode("groups").alias("dst"))
-    joined = _star_components(shared.where("src <> dst")).select(F.struct("node").alias("_key"), "component")
+    shared = scratch.store(shared.where("src <> dst").distinct())
+    length = F.octet_length(F.concat(F.col("src").cast("string"), F.col("dst").cast("string")))
+    links, size = shared.agg(F.count("*"), F.coalesce(F.sum(length), F.lit(0))).first()
+    if links <= task_links and size <= TASK_BYTES:
+        joined = scratch.store(_grouped(shared.coalesce(1)).withColumnRenamed("group", "component"))
+    else:
+        joined = _star_components(shared)
+    joined = joined.select(F.struct("node").alias("_key"), "component")
     # The nodes of a large group are shuffled by a struct, which Spark can split over tasks.
     placed = groups.select("node", first.alias("_group")).withColumn("_key", F.struct(F.col("_group").alias("node")))
     return placed.join(joined, "_key", "left").select("node", F.coalesce("component", "_group").alias("component"))

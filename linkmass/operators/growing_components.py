@@ -1,9 +1,10 @@
 """Connected components of a graph whose links arrive in batches.
 
 The stored table tells each node's component, named by its smallest node. The links of a
-batch are first moved onto the components that they touch, which leaves a small graph
-whose own components tell what the batch joins; earlier links are never read again.
-Only nodes that get another component are written.
+batch first form components of their own. Where these hold a known node, they are linked
+to its stored component, which leaves a small graph whose components tell what the batch
+joins; earlier links are never read again. Only nodes that get another component are
+written, and only the names that change are looked up for the stored nodes.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkmass.operators.components import connected_components
-from linkmass.operators.edges import clean_edges, edge_ends
+from linkmass.operators.edges import clean_edges
 from linkmass.operators.incremental import FILES, new_files
 from linkmass.sources.scratch import Scratch
 from linkmass.sources.versions import VersionChain
@@ -43,32 +44,25 @@ def merge_components(chain: VersionChain, lines: DataFrame, batch: int) -> bool:
     if fresh.isEmpty():
         scratch.remove(fresh)
         return False
-    edges = scratch.store(clean_edges(lines.join(fresh, "file", "left_semi")).distinct())
+    edges = clean_edges(lines.join(F.broadcast(fresh), "file", "left_semi"))
     stored = scratch.store(component_table(chain).select("node", "component"))
-    # A node that no earlier batch held stands for itself.
-    ends = scratch.store(
-        edge_ends(edges).join(stored, "node", "left").select("node", F.coalesce("component", "node").alias("component"), F.col("component").isNull().alias("new"))
-    )
-    touched = edges
-    for end in ("src", "dst"):
-        # The links of a hub are shuffled by a struct, which Spark can split over tasks.
-        own = ends.select(F.struct("node").alias("_key"), F.col("component").alias("_component"))
-        touched = touched.withColumn("_key", F.struct(F.col(end).alias("node"))).join(own, "_key")
-        touched = touched.withColumn(end, F.col("_component")).drop("_key", "_component")
-    merged = scratch.store(connected_components(touched).select(F.col("node").alias("component"), F.col("component").alias("_joined")))
-    known = stored.unionByName(ends.where("new").select("node", "component"))
-    # The nodes of a large component are split over tasks in the same way.
-    moved = (
-        known.withColumn("_key", F.struct("component"))
-        .join(merged.select(F.struct("component").alias("_key"), "_joined"), "_key")
-        .join(ends.where("new").select("node", "new"), "node", "left")
-        .where("new OR component <> _joined")
-        .select("node", F.col("_joined").alias("component"), F.lit(batch).alias("since"))
+    own = connected_components(edges).withColumnRenamed("component", "_own")
+    # Both sides grow with the crawl, so neither is collected for a broadcast.
+    met = scratch.store(own.join(stored.hint("merge"), "node", "left"))
+    joined = scratch.store(
+        connected_components(met.where("component <> _own").select(F.col("_own").alias("src"), F.col("component").alias("dst")))
+        .select(F.struct(F.col("node").alias("component")).alias("_key"), F.col("component").alias("_joined"))
+        .where("_key.component <> _joined")
     )
+    # The nodes of a large component are split over tasks by the struct key.
+    renamed = stored.withColumn("_key", F.struct("component")).join(joined, "_key").select("node", "_joined")
+    new = met.where("component IS NULL").withColumn("_key", F.struct(F.col("_own").alias("component")))
+    placed = new.join(joined, "_key", "left").select("node", F.coalesce("_joined", "_own").alias("_joined"))
+    moved = renamed.unionByName(placed).select("node", F.col("_joined").alias("component"), F.lit(batch).alias("since"))
     number, before = chain.upcoming()
     folder = chain.begin(number)
     _newest(moved.unionByName(chain.additions("members", MEMBERS, before))).write.parquet(f"{folder}/members")
     fresh.unionByName(chain.additions("files", FILES, before)).write.parquet(f"{folder}/files")
     chain.commit(folder)
-    scratch.remove(fresh, edges, stored, ends, merged)
+    scratch.remove(fresh, stored, met, joined)
     return True

@@ -56,8 +56,15 @@ def test_only_links_between_groups_reach_the_star_passes(spark, monkeypatch):
     rng = random.Random(3)
     edges = [(rng.randrange(60), rng.randrange(60)) for _ in range(4000)]
     df = spark.createDataFrame(edges, "src bigint, dst bigint").repartition(4)
-    assert {r["node"]: r["component"] for r in connected_components(df).collect()} == brute(edges)
-    assert passed[0] <= 3 * 60
+    chain = spark.createDataFrame([(i, i + 1) for i in range(100, 160)], "src bigint, dst bigint").repartition(9)
+    # Every task finds the same group in the first graph; the chain is torn apart.
+    for links, passes in ((df, 0), (chain, 1)):
+        expected = brute([tuple(r) for r in links.collect()])
+        assert {r["node"]: r["component"] for r in connected_components(links, task_links=0).collect()} == expected
+        assert len(passed) == passes and all(n <= 60 for n in passed)
+        passed.clear()
+        assert {r["node"]: r["component"] for r in connected_components(links).collect()} == expected
+        assert not passed
 
 
 def test_a_task_with_more_nodes_than_it_keeps_forms_several_groups():
